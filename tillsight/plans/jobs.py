@@ -9,10 +9,15 @@ working folder named by ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 
-from tillsight.operators import dashboard, reports
-from tillsight.plans.prepare import prepare_transactions
-from tillsight.sources import tables
+from tillsight.functions import labels
+from tillsight.operators import cleaning, dashboard, history, profiling, quality, reports
+from tillsight.plans.prepare import log_shape, prepare_transactions
+from tillsight.session import work_path
+from tillsight.sources import tables, uploads
+from tillsight.sources.catalog import publish_table
+from tillsight.sources.csv import read_csv, write_csv
 
 
 def transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,3 +149,223 @@ def slicer_cube(spark: SparkSession, folder: str) -> DataFrame:
 def saved_view_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Overview figures for every saved view."""
     return dashboard.saved_view_kpis(transactions(spark, folder), tables.saved_views(spark, folder))
+
+
+# ---- profiling of the raw purchases ------------------------------------------------------
+
+def table_shape(spark: SparkSession, folder: str) -> DataFrame:
+    """Row and column count of the raw purchase table."""
+    return profiling.table_shape(tables.purchases(spark, folder))
+
+
+def preview_rows(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    """The first purchases by purchase id."""
+    return profiling.preview(tables.purchases(spark, folder), n)
+
+
+def column_info(spark: SparkSession, folder: str) -> DataFrame:
+    """Schema with present-value counts."""
+    return profiling.column_info(tables.purchases(spark, folder))
+
+
+def describe_numeric(spark: SparkSession, folder: str) -> DataFrame:
+    """Summary statistics of the numeric columns, exact quartiles."""
+    return profiling.describe_numeric(tables.purchases(spark, folder))
+
+
+def approx_describe_numeric(spark: SparkSession, folder: str) -> DataFrame:
+    """Summary statistics with approximate quartiles, in one scan."""
+    return profiling.describe_numeric(tables.purchases(spark, folder), exact=False)
+
+
+def describe_categorical(spark: SparkSession, folder: str) -> DataFrame:
+    """Summary of the text columns."""
+    return profiling.describe_categorical(tables.purchases(spark, folder))
+
+
+def null_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns with missing values."""
+    return profiling.null_counts(tables.purchases(spark, folder))
+
+
+def discount_promo_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the promo flag always equals the discount flag."""
+    return cleaning.columns_equal(tables.purchases(spark, folder), "promo_code_used",
+                                  "discount_applied")
+
+
+def value_counts(spark: SparkSession, folder: str, column: str = "age_group",
+                 declared: list[str] | None = None) -> DataFrame:
+    """Frequency of each value of a prepared column; the age bands are declared by default."""
+    if declared is None and column == "age_group":
+        declared = labels.AGE_BANDS
+    return profiling.value_counts(transactions(spark, folder), column, declared)
+
+
+def tier_label_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """Count and percentage of each stored tier."""
+    return profiling.label_shares(transactions(spark, folder), "customer_tier", labels.TIERS)
+
+
+def profile_raw_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    """Type, present, missing and distinct counts per raw column."""
+    return profiling.profile_columns(tables.purchases(spark, folder))
+
+
+def category_rating_medians(spark: SparkSession, folder: str) -> DataFrame:
+    """The medians that fill missing ratings."""
+    return profiling.category_rating_medians(tables.purchases(spark, folder))
+
+
+def imputation_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing ratings before and after filling."""
+    raw = tables.purchases(spark, folder)
+    return profiling.imputation_counts(raw, prepare_transactions(raw))
+
+
+def age_quartile_edges(spark: SparkSession, folder: str) -> DataFrame:
+    """The quartile edges behind the age bands."""
+    return profiling.quartile_edges(tables.purchases(spark, folder))
+
+
+def unmapped_frequency_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Frequency labels the days mapping does not cover."""
+    return profiling.unmapped_labels(tables.purchases(spark, folder))
+
+
+def tier_rule_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases whose tier differs between the two rules."""
+    return profiling.tier_rule_conflicts(tables.purchases(spark, folder))
+
+
+def drop_redundant_promo(spark: SparkSession, folder: str, guard: bool = False) -> DataFrame:
+    """The raw purchases without the promo flag."""
+    raw = tables.purchases(spark, folder)
+    return cleaning.drop_redundant(raw, "promo_code_used", "discount_applied" if guard else None)
+
+
+# ---- data quality ------------------------------------------------------------------------
+
+def purchase_validation(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write failing rows to a quarantine table and passing rows on; return (purchase, rule) pairs."""
+    raw = tables.purchases(spark, folder)
+    catalog = tables.item_catalog(spark, folder)
+    target = out or work_path(spark, "purchase_validation")
+    passed, failed = quality.split_valid(raw, catalog)
+    failed.write.mode("overwrite").parquet(f"{target}/quarantine")
+    passed.write.mode("overwrite").parquet(f"{target}/passed")
+    return spark.read.parquet(f"{target}/quarantine").select("purchase_id", "reason")
+
+
+def catalog_conformance(spark: SparkSession, folder: str) -> DataFrame:
+    """Item and category pairs that disagree with the item master."""
+    return quality.catalog_conformance(tables.purchases(spark, folder),
+                                       tables.item_catalog(spark, folder))
+
+
+# ---- purchase history and the change feed ------------------------------------------------
+
+DEFAULT_AS_OF = "2026-01-01 00:00:00"
+
+
+def dedupe_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per purchase id."""
+    return history.dedupe_purchases(tables.purchases(spark, folder))
+
+
+def apply_purchase_amendments(spark: SparkSession, folder: str) -> DataFrame:
+    """The serving table: deduplicated purchases with the change feed merged in."""
+    return history.apply_amendments(tables.purchases(spark, folder),
+                                    tables.purchase_amendments(spark, folder))
+
+
+def purchases_as_of(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The serving table as it stood at ``as_of`` (UTC)."""
+    return history.as_of(tables.purchases(spark, folder),
+                         tables.purchase_amendments(spark, folder), as_of)
+
+
+def prepare_serving_transactions(spark: SparkSession, folder: str,
+                                 out: str | None = None) -> DataFrame:
+    """Rebuild and replace the cleaned table from the amended serving table."""
+    serving = apply_purchase_amendments(spark, folder)
+    prepared = prepare_transactions(serving, time_column="updated_at")
+    target = out or work_path(spark, "serving_transactions")
+    prepared.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+def customer_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One profile row per customer."""
+    return history.customer_summary(tables.purchases(spark, folder))
+
+
+def frequency_declared_vs_observed(spark: SparkSession, folder: str) -> DataFrame:
+    """Declared against observed purchase frequency per customer."""
+    return history.frequency_declared_vs_observed(tables.purchases(spark, folder))
+
+
+def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Arrivals and late arrivals per purchase day."""
+    return history.late_arrival_report(tables.purchases(spark, folder))
+
+
+# ---- uploaded files ----------------------------------------------------------------------
+
+def ingest_csv_uploads(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Parse uploads, quarantine rejected lines and append parsed rows to the landing table.
+
+    Returns the parsed rows of this run. Lines already landed by an earlier run
+    (same upload and line number) are not appended again, so a rerun is harmless.
+    """
+    good, rejects = uploads.ingest_uploads(tables.upload_lines(spark, folder))
+    target = out or work_path(spark, "ingest_csv_uploads")
+    rejects.write.mode("overwrite").parquet(f"{target}/rejects")
+    good.write.mode("overwrite").parquet(f"{target}/batch")
+    batch = spark.read.parquet(f"{target}/batch")
+    landed = f"{target}/landed"
+    try:
+        seen = spark.read.parquet(landed).select("upload_id", "line_no")
+        fresh = batch.join(seen, ["upload_id", "line_no"], "left_anti")
+    except AnalysisException:
+        fresh = batch
+    fresh.write.mode("append").parquet(landed)
+    return batch
+
+
+def upload_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """The uploaded lines the ingest sets aside, with the reason."""
+    return uploads.ingest_uploads(tables.upload_lines(spark, folder))[1]
+
+
+def duplicate_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """Uploads that resend an earlier file."""
+    return uploads.duplicate_uploads(tables.upload_lines(spark, folder))
+
+
+# ---- sinks -------------------------------------------------------------------------------
+
+def prepare_transactions_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Read purchases, report shape before and after cleaning, write and return the cleaned table."""
+    raw = tables.purchases(spark, folder)
+    log_shape("raw purchases", raw)
+    prepared = prepare_transactions(raw)
+    target = out or work_path(spark, "transactions")
+    prepared.write.mode("overwrite").parquet(target)
+    result = spark.read.parquet(target)
+    log_shape("prepared transactions", result)
+    return result
+
+
+def export_transactions_csv(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Export the cleaned table as CSV with a byte order mark and read it back."""
+    tx = transactions(spark, folder)
+    target = out or work_path(spark, "export_transactions_csv")
+    write_csv(tx, target)
+    return read_csv(spark, target, tx.schema, null_tokens=("",), trim_tokens=False)
+
+
+def publish_transactions_table(spark: SparkSession, folder: str,
+                               name: str = "transactions") -> DataFrame:
+    """Publish the cleaned table under ``name`` in the catalog and read it back by name."""
+    return publish_table(transactions(spark, folder), name)
