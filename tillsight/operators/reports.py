@@ -24,11 +24,9 @@ def revenue_by_gender(tx: DataFrame) -> DataFrame:
 
 def discounted_high_spenders(tx: DataFrame) -> DataFrame:
     """Discounted purchases whose amount is at least the mean amount over all purchases."""
-    threshold = tx.select(F.avg("amount_usd")).scalar()
-    if threshold is None:
-        return tx.select("customer_id", "amount_usd", "category", "item").limit(0)
+    threshold = tx.select(F.avg("amount_usd")).scalar()  # an uncorrelated scalar subquery
     return (tx.where((F.col("discount_applied") == labels.YES)
-                     & (F.col("amount_usd") >= F.lit(threshold)))
+                     & (F.col("amount_usd") >= threshold))
             .select("customer_id", "amount_usd", "category", "item"))
 
 

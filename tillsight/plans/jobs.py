@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 
 from tillsight.functions import labels
-from tillsight.operators import cleaning, dashboard, history, profiling, quality, reports
+from tillsight.operators import (approx, cleaning, dashboard, history, models, profiling, quality,
+                                 reports)
 from tillsight.plans.prepare import log_shape, prepare_transactions
 from tillsight.session import work_path
 from tillsight.sources import tables, uploads
@@ -369,3 +370,37 @@ def publish_transactions_table(spark: SparkSession, folder: str,
                                name: str = "transactions") -> DataFrame:
     """Publish the cleaned table under ``name`` in the catalog and read it back by name."""
     return publish_table(transactions(spark, folder), name)
+
+
+# ---- approximate summaries ---------------------------------------------------------------
+
+def approx_age_quartile_edges(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate age quartile edges (rank error 1%)."""
+    return approx.approx_quantile_edges(tables.purchases(spark, folder), "age")
+
+
+def approx_category_rating_medians(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate per-category rating medians (rank error 1%)."""
+    return approx.approx_group_medians(tables.purchases(spark, folder))
+
+
+def approx_distinct_customers_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct customers per state."""
+    return approx.approx_distinct_per_group(tables.purchases(spark, folder))
+
+
+def approx_top_customers(spark: SparkSession, folder: str, share: float = 0.01) -> DataFrame:
+    """Customers with at least 1% of all distinct purchases."""
+    return approx.heavy_customers(tables.purchases(spark, folder), share)
+
+
+# ---- customer models ---------------------------------------------------------------------
+
+def customer_segments_kmeans(spark: SparkSession, folder: str, k: int = 4) -> DataFrame:
+    """Behaviour segments of customers by k-means."""
+    return models.customer_segments(tables.purchases(spark, folder), k)
+
+
+def subscription_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    """Subscription probability per customer from a logistic regression."""
+    return models.subscription_propensity(tables.purchases(spark, folder))

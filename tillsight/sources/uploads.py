@@ -70,14 +70,22 @@ def is_missing(field: Column) -> Column:
 def headers(lines: DataFrame) -> DataFrame:
     """One row per upload: its header fields and the position of each known column."""
     head = lines.where(F.col("line_no") == 1).select(
-        "upload_id",
+        "upload_id", "uploaded_at",
         csv_fields(F.regexp_replace(strip_line_end(F.col("line")), "^\\ufeff", "")).alias("_h"))
     positions = []
     for name, spellings in HEADER_NAMES.items():
         pos = F.greatest(*[F.array_position("_h", s) for s in spellings]) if len(spellings) > 1 \
             else F.array_position("_h", spellings[0])
         positions.append(pos.cast("int").alias(f"_p_{name}"))
-    return head.select("upload_id", F.size("_h").alias("_n_header"), *positions)
+    return head.select("upload_id", "uploaded_at", F.size("_h").alias("_n_header"), *positions)
+
+
+def data_lines(lines: DataFrame) -> DataFrame:
+    """Data lines (line 2 on) without a trailing carriage return, empty lines left out."""
+    return (lines.where(F.col("line_no") > 1)
+            .select("upload_id", "line_no", "uploaded_at",
+                    strip_line_end(F.col("line")).alias("_line"))
+            .where(F.col("_line") != ""))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -87,15 +95,18 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     header's, else 'bad_number' when a numeric field is neither missing nor a
     number of the right kind, else null.
     """
-    data = (lines.where(F.col("line_no") > 1)
-            .select("upload_id", "line_no", strip_line_end(F.col("line")).alias("_line"))
-            .where(F.col("_line") != ""))
-    joined = join_small(data, headers(lines), "upload_id", "inner", MAX_BROADCAST_HEADERS)
+    head = headers(lines).drop("uploaded_at")
+    return parse_with_headers(join_small(data_lines(lines), head, "upload_id", "inner",
+                                         MAX_BROADCAST_HEADERS))
+
+
+def parse_with_headers(joined: DataFrame) -> DataFrame:
+    """Type the fields of data lines that already carry their header's column positions."""
     joined = joined.withColumn("_f", csv_fields(F.col("_line")))
     values, bad = {}, []
     for name, _ in PURCHASE_ATTRIBUTES:
         pos = F.col(f"_p_{name}")
-        field = F.when(pos > 0, F.element_at("_f", pos))
+        field = F.when(pos > 0, F.try_element_at("_f", pos))
         present = field.isNotNull() & ~is_missing(field)
         if name in INTEGER_COLUMNS or name in DECIMAL_COLUMNS:
             text = F.trim(field)
@@ -109,7 +120,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     any_bad = F.greatest(*[b.cast("int") for b in bad]) == 1
     reason = (F.when(F.size("_f") != F.col("_n_header"), "field_count")
               .when(any_bad, "bad_number"))
-    return joined.select("upload_id", "line_no", reason.alias("reason"),
+    return joined.select(F.col("upload_id"), F.col("line_no"), reason.alias("reason"),
                          *[v.alias(n) for n, v in values.items()])
 
 
