@@ -9,9 +9,11 @@ from tillsight import schema
 
 
 def file_stream(spark: SparkSession, path: str, declared: T.StructType, glob: str | None = None,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """New Parquet files under ``path`` as a stream, oldest first."""
+                max_files_per_trigger: int | None = None, recursive: bool = False) -> DataFrame:
+    """New Parquet files under ``path`` (and its subfolders if ``recursive``) as a stream."""
     reader = spark.readStream.schema(declared).option("latestFirst", False)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", True)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
@@ -20,18 +22,19 @@ def file_stream(spark: SparkSession, path: str, declared: T.StructType, glob: st
 
 
 def purchase_stream(spark: SparkSession, path: str, glob: str | None = None,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
+                    max_files_per_trigger: int | None = None, recursive: bool = False) -> DataFrame:
     """Arriving purchases."""
-    return file_stream(spark, path, schema.PURCHASES, glob, max_files_per_trigger)
+    return file_stream(spark, path, schema.PURCHASES, glob, max_files_per_trigger, recursive)
 
 
 def amendment_stream(spark: SparkSession, path: str, glob: str | None = None,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
+                     max_files_per_trigger: int | None = None, recursive: bool = False) -> DataFrame:
     """Arriving changes of the change feed."""
-    return file_stream(spark, path, schema.PURCHASE_AMENDMENTS, glob, max_files_per_trigger)
+    return file_stream(spark, path, schema.PURCHASE_AMENDMENTS, glob, max_files_per_trigger,
+                       recursive)
 
 
 def upload_line_stream(spark: SparkSession, path: str, glob: str | None = None,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None, recursive: bool = False) -> DataFrame:
     """Arriving uploaded lines."""
-    return file_stream(spark, path, schema.UPLOAD_LINES, glob, max_files_per_trigger)
+    return file_stream(spark, path, schema.UPLOAD_LINES, glob, max_files_per_trigger, recursive)
