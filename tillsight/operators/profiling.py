@@ -61,15 +61,48 @@ def null_counts(df: DataFrame, only_missing: bool = True) -> DataFrame:
     return out.where(F.col("n_null") > 0) if only_missing else out
 
 
+def _typed_slot(df: DataFrame, name: str) -> dict[str, Column]:
+    """The column's present value in a slot of its own kind (the other slots null)."""
+    kind = df.schema[name].dataType
+    v = _present(df, name)
+    slots = {"l": None, "d": None, "s": None, "t": None}
+    if isinstance(kind, T.IntegralType):
+        slots["l"] = v.cast("bigint")
+    elif isinstance(kind, T.FractionalType):
+        slots["d"] = v.cast("double")
+    elif isinstance(kind, (T.TimestampType, T.TimestampNTZType)):
+        slots["t"] = v.cast("timestamp")
+    else:
+        slots["s"] = v.cast("string")
+    types = {"l": "bigint", "d": "double", "s": "string", "t": "timestamp"}
+    return {k: (c if c is not None else F.lit(None).cast(types[k])).alias(k) for k, c in slots.items()}
+
+
 def profile_columns(df: DataFrame) -> DataFrame:
-    """Type, present, missing and distinct counts of every column."""
-    cells = [F.struct(F.lit(f.name).alias("column_name"),
-                      F.lit(f.dataType.simpleString().lower()).alias("data_type"),
-                      F.count(_present(df, f.name)).alias("n_non_null"),
-                      F.count_if(_present(df, f.name).isNull()).alias("n_null"),
-                      F.count_distinct(_present(df, f.name)).alias("n_distinct"))
-             for f in df.schema.fields]
-    return _rows(df, cells)
+    """Type, present, missing and distinct counts of every column, in one scan.
+
+    Each row becomes one narrow (column, value) cell per column, with the value
+    kept in a slot of its own type; counting per (column, value) with map-side
+    partial aggregation then gives all three counts for every column at once.
+    """
+    cells = [F.struct(F.lit(i).alias("i"), *_typed_slot(df, f.name).values())
+             for i, f in enumerate(df.schema.fields)]
+    per_value = (df.select(F.explode(F.array(*cells)).alias("c")).select("c.*")
+                 .groupBy("i", "l", "d", "s", "t").agg(F.count(F.lit(1)).alias("k")))
+    present = (F.col("l").isNotNull() | F.col("d").isNotNull() | F.col("s").isNotNull()
+               | F.col("t").isNotNull())
+    per_column = per_value.groupBy("i").agg(
+        F.count_if(present).alias("n_distinct"),
+        F.coalesce(F.sum(F.when(present, F.col("k"))), F.lit(0)).alias("n_non_null"),
+        F.coalesce(F.sum(F.when(~present, F.col("k"))), F.lit(0)).alias("n_null"))
+    names = df.sparkSession.createDataFrame(
+        [(i, f.name, f.dataType.simpleString().lower()) for i, f in enumerate(df.schema.fields)],
+        "i int, column_name string, data_type string")
+    return (names.join(F.broadcast(per_column), "i", "left").orderBy("i")
+            .select("column_name", "data_type",
+                    F.coalesce("n_non_null", F.lit(0)).cast("bigint").alias("n_non_null"),
+                    F.coalesce("n_null", F.lit(0)).cast("bigint").alias("n_null"),
+                    F.coalesce("n_distinct", F.lit(0)).cast("bigint").alias("n_distinct")))
 
 
 def describe_numeric(df: DataFrame, exact: bool = True, accuracy: int = 10_000) -> DataFrame:

@@ -9,6 +9,8 @@ table (one row per upload) that is broadcast to the lines when small enough.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,24 +70,35 @@ def is_missing(field: Column) -> Column:
 
 
 def headers(lines: DataFrame) -> DataFrame:
-    """One row per upload: its header fields and the position of each known column."""
+    """One row per upload: its header's field count and, per known column, its position.
+
+    ``_pos`` holds the 1-based position of each purchase column in
+    ``PURCHASE_ATTRIBUTES`` order (0 when the file lacks it).
+    """
     head = lines.where(F.col("line_no") == 1).select(
         "upload_id", "uploaded_at",
         csv_fields(F.regexp_replace(strip_line_end(F.col("line")), "^\\ufeff", "")).alias("_h"))
     positions = []
-    for name, spellings in HEADER_NAMES.items():
+    for name, _ in PURCHASE_ATTRIBUTES:
+        spellings = HEADER_NAMES[name]
         pos = F.greatest(*[F.array_position("_h", s) for s in spellings]) if len(spellings) > 1 \
             else F.array_position("_h", spellings[0])
-        positions.append(pos.cast("int").alias(f"_p_{name}"))
-    return head.select("upload_id", "uploaded_at", F.size("_h").alias("_n_header"), *positions)
+        positions.append(pos.cast("int"))
+    return head.select("upload_id", "uploaded_at", F.size("_h").alias("_n_header"),
+                       F.array(*positions).alias("_pos"))
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
-    """Data lines (line 2 on) without a trailing carriage return, empty lines left out."""
+    """Data lines (line 2 on), split into fields; empty lines are left out.
+
+    The split happens here, below the join with the headers, so that it is
+    evaluated once per line rather than once per column that reads it.
+    """
     return (lines.where(F.col("line_no") > 1)
             .select("upload_id", "line_no", "uploaded_at",
                     strip_line_end(F.col("line")).alias("_line"))
-            .where(F.col("_line") != ""))
+            .where(F.col("_line") != "")
+            .select("upload_id", "line_no", "uploaded_at", csv_fields(F.col("_line")).alias("_f")))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -101,27 +114,35 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def parse_with_headers(joined: DataFrame) -> DataFrame:
-    """Type the fields of data lines that already carry their header's column positions."""
-    joined = joined.withColumn("_f", csv_fields(F.col("_line")))
+    """Type the fields of data lines that already carry their header's column positions.
+
+    Each line's fields are first put in the canonical column order with one
+    array transform, so every column below is a cheap element lookup.
+    """
+    fields = F.col("_f")
+    ordered = joined.select(
+        "upload_id", "line_no", F.size(fields).alias("_n"), "_n_header",
+        F.transform("_pos", lambda p: F.when(p > 0, F.try_element_at(fields, p))).alias("_o"))
+    ordered = ordered.select("upload_id", "line_no", "_n", "_n_header", *[
+        F.when(~is_missing(F.col("_o")[i]), F.col("_o")[i]).alias(name)
+        for i, (name, _) in enumerate(PURCHASE_ATTRIBUTES)])
     values, bad = {}, []
     for name, _ in PURCHASE_ATTRIBUTES:
-        pos = F.col(f"_p_{name}")
-        field = F.when(pos > 0, F.try_element_at("_f", pos))
-        present = field.isNotNull() & ~is_missing(field)
+        field = F.col(name)
         if name in INTEGER_COLUMNS or name in DECIMAL_COLUMNS:
             text = F.trim(field)
             kind = "bigint" if name in INTEGER_COLUMNS else "double"
             pattern = _INTEGER if name in INTEGER_COLUMNS else _DECIMAL
-            number = F.when(present & text.rlike(pattern), text).try_cast(kind)
-            values[name] = F.when(present, number)
-            bad.append(present & number.isNull())
+            number = F.when(text.rlike(pattern), text).try_cast(kind)
+            values[name] = number
+            bad.append(field.isNotNull() & number.isNull())
         else:
-            values[name] = F.when(present, field)
-    any_bad = F.greatest(*[b.cast("int") for b in bad]) == 1
-    reason = (F.when(F.size("_f") != F.col("_n_header"), "field_count")
+            values[name] = field
+    any_bad = reduce(lambda a, b: a | b, bad)
+    reason = (F.when(F.col("_n") != F.col("_n_header"), "field_count")
               .when(any_bad, "bad_number"))
-    return joined.select(F.col("upload_id"), F.col("line_no"), reason.alias("reason"),
-                         *[v.alias(n) for n, v in values.items()])
+    return ordered.select("upload_id", "line_no", reason.alias("reason"),
+                          *[v.alias(n) for n, v in values.items()])
 
 
 def ingest_uploads(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
