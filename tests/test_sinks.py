@@ -44,8 +44,7 @@ def test_validation_splits_rows(spark, scratch_dir):
     folder = data_dir("odd")
     out = os.path.join(scratch_dir, "validation")
     failed = jobs.purchase_validation(spark, folder, out)
-    passed = spark.read.parquet(os.path.join(out, "passed"))
-    quarantined = spark.read.parquet(os.path.join(out, "quarantine"))
+    passed, quarantined = jobs.validation_outputs(spark, out)
     raw = tables.purchases(spark, folder)
     catalog = tables.item_catalog(spark, folder)
     assert failed.count() == quarantined.count() > 0

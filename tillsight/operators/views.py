@@ -60,73 +60,78 @@ def _sums() -> list[Column]:
                                                    F.max("max_age").alias("max_age")]
 
 
-def per_view(fine: DataFrame, keys: DataFrame, dims: list[str]) -> DataFrame:
-    """The partial measures of each view, grouped by the dataset's own keys ``dims``."""
-    dim_cols = [f"_d{i}" for i in range(len(dims))]
-    base = (fine.select(*SLICERS, *[F.col(d).alias(n) for d, n in zip(dims, dim_cols)],
-                        *ADDITIVE, "min_age", "max_age")
-            .groupBy(*SLICERS, *dim_cols).agg(*_sums()))
-    sets = [list(s) + dim_cols for r in range(len(SLICERS) + 1) for s in combinations(SLICERS, r)]
-    gid = reduce(lambda a, b: a + b, [F.grouping(c) * BITS[c] for c in SLICERS])
-    cube = base.groupingSets(sets, *SLICERS, *dim_cols).agg(gid.cast("int").alias("grouping_id"),
-                                                            *_sums())
-    cond = [keys["grouping_id"] == cube["grouping_id"]] + [keys[c].eqNullSafe(cube[c])
-                                                          for c in SLICERS]
-    return (keys.join(cube, cond).groupBy(keys["view_id"], *[cube[c] for c in dim_cols])
-            .agg(*_sums()))
-
-
 def _mean(total: str, n: str, places: int, mode: str = "half_up", scale: int = 1) -> Column:
     return ratio_round(F.col(total), F.col(n) * scale, places, mode)
 
 
+def _dataset_rows(fine: DataFrame) -> DataFrame:
+    """The fine partials once per dataset, keyed by (page, dataset, key1, key2)."""
+    specs = []
+    for page, dataset, dims in PAGES:
+        k = [F.col(d).cast("string") for d in dims] + [F.lit(None).cast("string")] * (2 - len(dims))
+        specs.append(F.struct(F.lit(page).alias("page"), F.lit(dataset).alias("dataset"),
+                              k[0].alias("key1"), k[1].alias("key2")))
+    return fine.select(*SLICERS, *ADDITIVE, "min_age", "max_age",
+                       F.explode(F.array(*specs)).alias("ds")).select(
+        *SLICERS, "ds.*", *ADDITIVE, "min_age", "max_age")
+
+
 def view_datasets(tx: DataFrame, views: DataFrame) -> DataFrame:
-    """All dashboard datasets of all saved views, in one long table (see ``OUTPUT``)."""
+    """All dashboard datasets of all saved views, in one long table (see ``OUTPUT``).
+
+    One plan serves every dataset: the fine partials are replicated once per
+    dataset under a (dataset, key1, key2) key, rolled up over the 16 slicer
+    grouping sets, joined to the views and summed per view and key; shares and
+    rankings are then windows over each view's few rows of one dataset.
+    """
     fine = fine_partials(tx).checkpoint()
     keys = _view_keys(views)
-    spark = tx.sparkSession
-    empty = spark.createDataFrame([], OUTPUT)
-    per_view_total = Window.partitionBy("view_id")
-    parts = []
-    for page, dataset, dims in PAGES:
-        g = per_view(fine, keys, dims)
-        k1 = F.col("_d0").cast("string") if dims else F.lit(None).cast("string")
-        k2 = F.col("_d1").cast("string") if len(dims) > 1 else F.lit(None).cast("string")
-        cols = {"view_id": F.col("view_id"), "page": F.lit(page), "dataset": F.lit(dataset),
-                "key1": k1, "key2": k2, "n_rows": F.col("n_rows"), "n_orders": F.col("n_ids"),
-                "total_revenue": F.col("amount_sum")}
-        if dataset == "kpi_summary":
-            g = views.select("view_id").join(g, "view_id", "left")
-            cols.update(n_rows=F.coalesce("n_rows", F.lit(0)),
-                        value=_mean("amount_sum", "amount_n", 2),
-                        share_pct=pct(F.col("n_repeat"), F.col("n_rows"), 1))
-        elif dataset == "gender_share":
-            cols["share_pct"] = pct(F.col("amount_sum"),
-                                    F.sum("amount_sum").over(per_view_total), 1)
-        elif dataset in ("tier_share", "subscription_share"):
-            cols["share_pct"] = pct(F.col("n_rows"), F.sum("n_rows").over(per_view_total), 1)
-            if dataset == "subscription_share":
-                cols["value"] = _mean("amount_sum", "amount_n", 4)
-        elif dataset == "age_distribution":
-            cols.update(min_age=F.col("min_age"), max_age=F.col("max_age"))
-        elif dataset == "category_season_matrix":
-            g = g.where(F.col("_d1").isin(*labels.SEASONS))
-        elif dataset == "best_sellers":
-            order = Window.partitionBy("view_id").orderBy(F.col("n_ids").desc(),
-                                                         F.col("_d0").asc_nulls_first())
-            g = g.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= 10)
-            cols["item_rank"] = F.col("_rank")
-        elif dataset == "rating_ranking":
-            mean = F.try_divide(F.col("rating_micro").cast("double"),
-                                F.col("rating_n") * float(MICRO))
-            order = Window.partitionBy("view_id").orderBy(mean.desc_nulls_last(),
-                                                         F.col("_d0").asc_nulls_first())
-            g = g.withColumn("_rank", F.row_number().over(order))
-            cols.update(value=_mean("rating_micro", "rating_n", 2, "half_even", MICRO),
-                        item_rank=F.col("_rank"))
-        elif dataset == "shipping_ranking":
-            cols["value"] = _mean("amount_sum", "amount_n", 4)
-        row = [cols.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name)
-               for f in empty.schema.fields]
-        parts.append(g.select(*row))
-    return reduce(DataFrame.unionByName, parts)
+    dataset_keys = ["page", "dataset", "key1", "key2"]
+    base = _dataset_rows(fine).groupBy(*SLICERS, *dataset_keys).agg(*_sums())
+    sets = [list(s) + dataset_keys for r in range(len(SLICERS) + 1)
+            for s in combinations(SLICERS, r)]
+    gid = reduce(lambda a, b: a + b, [F.grouping(c) * BITS[c] for c in SLICERS])
+    cube = base.groupingSets(sets, *SLICERS, *dataset_keys).agg(
+        gid.cast("int").alias("grouping_id"), *_sums())
+    cond = [keys["grouping_id"] == cube["grouping_id"]] + [keys[c].eqNullSafe(cube[c])
+                                                          for c in SLICERS]
+    per_view = (keys.join(cube, cond)
+                .groupBy(keys["view_id"], *[cube[c] for c in dataset_keys]).agg(*_sums()))
+    # Every view has an overview row, even one that matches no purchase.
+    overview = (views.select("view_id", F.lit("overview").alias("page"),
+                             F.lit("kpi_summary").alias("dataset"))
+                .join(per_view.where(F.col("dataset") == "kpi_summary"),
+                      ["view_id", "page", "dataset"], "left"))
+    per_view = overview.unionByName(per_view.where(F.col("dataset") != "kpi_summary"))
+
+    ds = F.col("dataset")
+    in_dataset = Window.partitionBy("view_id", "dataset")
+    rating_mean = F.try_divide(F.col("rating_micro").cast("double"),
+                               F.col("rating_n") * float(MICRO))
+    rank_key = (F.when(ds == "best_sellers", F.col("n_ids").cast("double"))
+                .when(ds == "rating_ranking", rating_mean))
+    ranking = in_dataset.orderBy(rank_key.desc_nulls_last(), F.col("key1").asc_nulls_first())
+    value = (F.when(ds == "kpi_summary", _mean("amount_sum", "amount_n", 2))
+             .when(ds.isin("subscription_share", "shipping_ranking"),
+                   _mean("amount_sum", "amount_n", 4))
+             .when(ds == "rating_ranking",
+                   _mean("rating_micro", "rating_n", 2, "half_even", MICRO)))
+    share = (F.when(ds == "kpi_summary", pct(F.col("n_repeat"), F.col("n_rows"), 1))
+             .when(ds == "gender_share",
+                   pct(F.col("amount_sum"), F.sum("amount_sum").over(in_dataset), 1))
+             .when(ds.isin("tier_share", "subscription_share"),
+                   pct(F.col("n_rows"), F.sum("n_rows").over(in_dataset), 1)))
+    ranked = ds.isin("best_sellers", "rating_ranking")
+    out = per_view.select(
+        "view_id", "page", "dataset", "key1", "key2",
+        F.when(ds == "kpi_summary", F.coalesce("n_rows", F.lit(0))).otherwise(F.col("n_rows"))
+        .cast("bigint").alias("n_rows"),
+        F.col("n_ids").cast("bigint").alias("n_orders"),
+        F.col("amount_sum").cast("bigint").alias("total_revenue"),
+        value.alias("value"), share.alias("share_pct"),
+        F.when(ranked, F.row_number().over(ranking)).cast("bigint").alias("item_rank"),
+        F.when(ds == "age_distribution", F.col("min_age")).cast("bigint").alias("min_age"),
+        F.when(ds == "age_distribution", F.col("max_age")).cast("bigint").alias("max_age"))
+    keep = ((ds != "best_sellers") | (F.col("item_rank") <= 10)) & (
+        (ds != "category_season_matrix") | F.col("key2").isin(*labels.SEASONS))
+    return out.where(keep)

@@ -8,8 +8,9 @@ working folder named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillsight.functions import labels
 from tillsight.operators import (approx, cleaning, dashboard, history, models, profiling, quality,
@@ -248,14 +249,30 @@ def drop_redundant_promo(spark: SparkSession, folder: str, guard: bool = False)
 # ---- data quality ------------------------------------------------------------------------
 
 def purchase_validation(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Write failing rows to a quarantine table and passing rows on; return (purchase, rule) pairs."""
+    """Write failing rows to a quarantine table and passing rows on; return (purchase, rule) pairs.
+
+    The rules are checked once: every row is written in a single pass into
+    ``status=passed`` or ``status=quarantine``, quarantined rows carrying their
+    broken rules.
+    """
     raw = tables.purchases(spark, folder)
     catalog = tables.item_catalog(spark, folder)
     target = out or work_path(spark, "purchase_validation")
-    passed, failed = quality.split_valid(raw, catalog)
-    failed.write.mode("overwrite").parquet(f"{target}/quarantine")
-    passed.write.mode("overwrite").parquet(f"{target}/passed")
-    return spark.read.parquet(f"{target}/quarantine").select("purchase_id", "reason")
+    checked = quality.rule_checks(raw, catalog).withColumn(
+        "status", F.when(F.size("_broken") == 0, "passed").otherwise("quarantine"))
+    checked.write.mode("overwrite").partitionBy("status").parquet(target)
+    stored = spark.read.parquet(target)
+    return (stored.where(F.col("status") == "quarantine")
+            .select("purchase_id", F.explode("_broken").alias("reason")))
+
+
+def validation_outputs(spark: SparkSession, target: str) -> tuple[DataFrame, DataFrame]:
+    """The passed rows and the quarantined (row, rule) pairs written by ``purchase_validation``."""
+    stored = spark.read.parquet(target)
+    passed = stored.where(F.col("status") == "passed").drop("status", "_broken")
+    failed = (stored.where(F.col("status") == "quarantine")
+              .select("*", F.explode("_broken").alias("reason")).drop("status", "_broken"))
+    return passed, failed
 
 
 def catalog_conformance(spark: SparkSession, folder: str) -> DataFrame:
@@ -288,8 +305,12 @@ def purchases_as_of(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF
 
 def prepare_serving_transactions(spark: SparkSession, folder: str,
                                  out: str | None = None) -> DataFrame:
-    """Rebuild and replace the cleaned table from the amended serving table."""
-    serving = apply_purchase_amendments(spark, folder)
+    """Rebuild and replace the cleaned table from the amended serving table.
+
+    The serving table is checkpointed first, so fitting the medians and age
+    edges reads it rather than repeating the merge of the change feed.
+    """
+    serving = apply_purchase_amendments(spark, folder).checkpoint()
     prepared = prepare_transactions(serving, time_column="updated_at")
     target = out or work_path(spark, "serving_transactions")
     prepared.write.mode("overwrite").parquet(target)
