@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 YES = "是"
 NO = "否"
 
-# Purchase frequency labels and their length in days, as the notebook maps them.
+# Purchase frequency labels and their length in days.
 FREQUENCY_DAYS = {
     "每周": 7,
     "每两周": 14,
@@ -49,7 +49,7 @@ def frequency_days(col: Column) -> Column:
 
 
 def feature_tier(previous: Column) -> Column:
-    """The notebook's tier rule: 1 is new, otherwise up to 10 returning, otherwise loyal.
+    """The feature tier rule: 1 is new, otherwise up to 10 returning, otherwise loyal.
 
     Null, like any value the first two tests reject, lands in the last branch.
     """
@@ -59,7 +59,7 @@ def feature_tier(previous: Column) -> Column:
 
 
 def report_tier(previous: Column) -> Column:
-    """The report query's tier rule: 1 new, 2 to 10 returning, anything else loyal."""
+    """The report tier rule (used by the tier distribution report): 1 new, 2 to 10 returning, anything else loyal."""
     return (F.when(previous == 1, TIER_NEW)
             .when(previous.between(2, 10), TIER_RETURNING)
             .otherwise(TIER_LOYAL))

@@ -89,7 +89,7 @@ def running_kpis(purchases: DataFrame) -> DataFrame:
 
 
 def tier_counts(purchases: DataFrame) -> DataFrame:
-    """Distinct purchases per customer tier (the notebook's rule) so far."""
+    """Distinct purchases per customer tier (the feature rule) so far."""
     return (purchases.dropDuplicates(["purchase_id"])
             .groupBy(labels.feature_tier(F.col("previous_purchases")).alias("customer_tier"))
             .agg(F.count(F.lit(1)).alias("n_purchases")))
