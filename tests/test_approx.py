@@ -83,3 +83,16 @@ def test_approx_describe_quartiles_within_rank_error(purchases):
                   .where(F.col(col).isNotNull()).collect() if x[0] is not None]
         for q, name in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75")):
             assert _rank_ok(values, q, r[name])
+
+
+def test_arrival_delay_percentiles_within_rank_error(purchases):
+    from tillsight.operators import trends
+    hours = (F.unix_micros("received_at") - F.unix_micros("purchased_at")) / 3_600_000_000.0
+    data = {}
+    for r in purchases.select("shipping_type", hours.alias("h")).collect():
+        data.setdefault(r["shipping_type"], []).append(r["h"])
+    for r in trends.arrival_delay_by_shipping(purchases).collect():
+        values = data[r["shipping_type"]]
+        assert r["n_rows"] == len(values) and r["max_hours"] == max(values)
+        for q, name in ((0.5, "p50_hours"), (0.9, "p90_hours"), (0.99, "p99_hours")):
+            assert _rank_ok(values, q, r[name], err=0.001)

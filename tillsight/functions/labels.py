@@ -59,7 +59,7 @@ def feature_tier(previous: Column) -> Column:
 
 
 def report_tier(previous: Column) -> Column:
-    """The report tier rule (used by the tier distribution report): 1 new, 2 to 10 returning, anything else loyal."""
+    """The report tier rule: 1 new, 2 to 10 returning, anything else loyal."""
     return (F.when(previous == 1, TIER_NEW)
             .when(previous.between(2, 10), TIER_RETURNING)
             .otherwise(TIER_LOYAL))

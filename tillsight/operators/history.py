@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions import labels
@@ -20,8 +20,15 @@ def utc_date(ts: Column) -> Column:
 
 
 def dedupe_purchases(purchases: DataFrame) -> DataFrame:
-    """One row per purchase id; repeated deliveries are exact copies."""
-    return purchases.dropDuplicates(["purchase_id"])
+    """One row per purchase id; repeated deliveries are exact copies.
+
+    The first row per id by arrival is kept. Written as a ranked window, so the
+    planner limits each id to one row before the shuffle and needs no
+    per-column aggregation buffers, unlike a first-value aggregate.
+    """
+    first = Window.partitionBy("purchase_id").orderBy("received_at")
+    return (purchases.withColumn("_arrival", F.row_number().over(first))
+            .where(F.col("_arrival") == 1).drop("_arrival"))
 
 
 def latest_changes(amendments: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions import labels
 from tillsight.operators import (approx, cleaning, dashboard, history, models, profiling, quality,
-                                 reports)
+                                 reports, trends)
 from tillsight.plans.prepare import log_shape, prepare_transactions
 from tillsight.session import work_path
 from tillsight.sources import tables, uploads
@@ -425,3 +425,20 @@ def customer_segments_kmeans(spark: SparkSession, folder: str, k: int = 4) -> Da
 def subscription_propensity(spark: SparkSession, folder: str) -> DataFrame:
     """Subscription probability per customer from a logistic regression."""
     return models.subscription_propensity(tables.purchases(spark, folder))
+
+
+# ---- trends over time --------------------------------------------------------------------
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly cohort retention of customers."""
+    return trends.cohort_retention(tables.purchases(spark, folder))
+
+
+def category_month_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue per category against the same month a year before."""
+    return trends.category_month_trend(tables.purchases(spark, folder))
+
+
+def arrival_delay_by_shipping(spark: SparkSession, folder: str) -> DataFrame:
+    """Arrival delay percentiles per shipping method."""
+    return trends.arrival_delay_by_shipping(tables.purchases(spark, folder))
