@@ -337,14 +337,17 @@ def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_csv_uploads(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Parse uploads, quarantine rejected lines and append parsed rows to the landing table.
 
-    Returns the parsed rows of this run. Lines already landed by an earlier run
-    (same upload and line number) are not appended again, so a rerun is harmless.
+    Lines are parsed once: every parsed line is written with its reject
+    reason (null when it parses), and the accepted and rejected sets are read
+    from that. Lines already landed by an earlier run (same upload and line
+    number) are not appended again, so a rerun is harmless. Returns the
+    accepted rows of this run.
     """
-    good, rejects = uploads.ingest_uploads(tables.upload_lines(spark, folder))
+    parsed = uploads.parse_lines(tables.upload_lines(spark, folder))
     target = out or work_path(spark, "ingest_csv_uploads")
-    rejects.write.mode("overwrite").parquet(f"{target}/rejects")
-    good.write.mode("overwrite").parquet(f"{target}/batch")
-    batch = spark.read.parquet(f"{target}/batch")
+    parsed.write.mode("overwrite").parquet(f"{target}/batch")
+    stored = spark.read.parquet(f"{target}/batch")
+    batch = stored.where(F.col("reason").isNull()).drop("reason")
     landed = f"{target}/landed"
     try:
         seen = spark.read.parquet(landed).select("upload_id", "line_no")
@@ -355,6 +358,12 @@ def ingest_csv_uploads(spark: SparkSession, folder: str, out: str | None = None)
     return batch
 
 
+def upload_rejects_of_run(spark: SparkSession, target: str) -> DataFrame:
+    """The lines set aside by an ``ingest_csv_uploads`` run that wrote to ``target``."""
+    return (spark.read.parquet(f"{target}/batch").where(F.col("reason").isNotNull())
+            .select("upload_id", "line_no", "reason"))
+
+
 def upload_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """The uploaded lines the ingest sets aside, with the reason."""
     return uploads.ingest_uploads(tables.upload_lines(spark, folder))[1]

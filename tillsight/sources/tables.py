@@ -16,6 +16,23 @@ def _read(spark: SparkSession, folder: str, name: str, declared: T.StructType) -
     return spark.read.schema(declared).parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer splits than the cluster has task slots.
+
+    A table held in one unsplittable file (one Parquet row group) is read by a
+    single task, and every step before the first shuffle would run on one
+    core. Such an input is small by construction, so a round-robin spread
+    costs little; a large table arrives in many splits and is left untouched.
+    Worth it only ahead of CPU-heavy row work such as parsing text lines.
+    """
+    if df.isStreaming:
+        return df
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def purchases(spark: SparkSession, folder: str) -> DataFrame:
     """Purchases as received: one row per delivery, so a purchase may appear twice."""
     return _read(spark, folder, "purchases", schema.PURCHASES)

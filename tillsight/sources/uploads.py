@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tillsight.functions import labels
 from tillsight.functions.small import join_small
 from tillsight.schema import PURCHASE_ATTRIBUTES
+from tillsight.sources.tables import spread_small_input
 
 # Source header names of the purchase columns; the amount has two spellings.
 HEADER_NAMES = {
@@ -94,7 +95,7 @@ def data_lines(lines: DataFrame) -> DataFrame:
     The split happens here, below the join with the headers, so that it is
     evaluated once per line rather than once per column that reads it.
     """
-    return (lines.where(F.col("line_no") > 1)
+    return (spread_small_input(lines.where(F.col("line_no") > 1))
             .select("upload_id", "line_no", "uploaded_at",
                     strip_line_end(F.col("line")).alias("_line"))
             .where(F.col("_line") != "")
