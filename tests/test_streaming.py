@@ -79,3 +79,16 @@ def test_change_feed_in_any_order_with_replays(spark, scratch_dir, purchases):
     expected = apply_amendments(purchases, changes)
     assert rows(serving.groupBy().count()) == rows(expected.groupBy().count())
     assert same_rows(serving, expected)
+
+
+def test_change_log_compacts_while_running(spark, scratch_dir, purchases):
+    changes = tables.purchase_amendments(spark, data_dir("sf0.001"))
+    src, log, ckpt = f"{scratch_dir}/src", f"{scratch_dir}/log", f"{scratch_dir}/ckpt"
+    serving = f"{scratch_dir}/serving"
+    _write_parts(changes, "changed_at", src, 4)
+    base = dedupe_purchases(purchases)
+    jobs.run(jobs.start_change_log(amendment_stream(spark, src, max_files_per_trigger=1,
+                                                    recursive=True), log, ckpt,
+                                   base=base, serving=serving, compact_every=2))
+    # Four batches, compacted after the second and the fourth: the snapshot is current.
+    assert same_rows(spark.read.parquet(serving), apply_amendments(purchases, changes))

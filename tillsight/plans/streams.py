@@ -79,19 +79,25 @@ def stream_upload_rejects(spark: SparkSession, folder: str, out: str | None = No
 
 
 def stream_amendments_upsert(spark: SparkSession, folder: str, out: str | None = None,
-                             trigger: dict | None = None) -> DataFrame:
-    """Apply the change feed as a stream to the serving table; the final serving table."""
+                             trigger: dict | None = None,
+                             compact_every: int | None = None) -> DataFrame:
+    """Apply the change feed as a stream to the serving table; the final serving table.
+
+    The initial serving table is the purchases, one row per id. Changes land
+    in an idempotent log; the serving snapshot is compacted every
+    ``compact_every`` batches (if given) and always when the run drains.
+    """
     home = _home(spark, "amendments_upsert", folder, out)
-    source = amendment_stream(spark, folder, glob="purchase_amendments.parquet")
-    jobs.run(jobs.start_change_log(source, f"{home}/changes", f"{home}/checkpoint", trigger))
     base = dedupe_purchases(tables.purchases(spark, folder))
+    source = amendment_stream(spark, folder, glob="purchase_amendments.parquet")
+    jobs.run(jobs.start_change_log(source, f"{home}/changes", f"{home}/checkpoint", trigger,
+                                   base=base, serving=f"{home}/serving",
+                                   compact_every=compact_every))
     try:
         log = spark.read.parquet(f"{home}/changes")
     except AnalysisException:
-        return jobs.serving_from_log(base, spark.createDataFrame(
-            [], schema.PURCHASE_AMENDMENTS))
-    serving = jobs.serving_from_log(base, log)
-    serving.write.mode("overwrite").parquet(f"{home}/serving")
+        log = spark.createDataFrame([], schema.PURCHASE_AMENDMENTS)
+    jobs.compact(base, log, f"{home}/serving")
     return spark.read.parquet(f"{home}/serving")
 
 

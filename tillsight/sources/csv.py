@@ -27,7 +27,7 @@ def write_csv(df: DataFrame, path: str, bom: bool = True) -> None:
     (out.write.mode("overwrite")
      .option("header", True).options(**_QUOTING)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .option("timestampFormat", ISO_TIMESTAMP).option("encoding", "UTF-8")
+     .option("timestampFormat", ISO_TIMESTAMP).option("timeZone", "UTC").option("encoding", "UTF-8")
      .csv(path))
 
 
@@ -42,6 +42,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     Without a schema, types are inferred.
     """
     reader = (spark.read.option("header", True).options(**_QUOTING).option("multiLine", True)
+              .option("timeZone", "UTC")
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if schema is None:
         df = reader.option("inferSchema", True).csv(path)

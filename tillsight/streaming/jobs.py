@@ -144,14 +144,22 @@ def start_upload_ingest(lines: DataFrame, table: str, rejects: str, checkpoint:
 # ---- change feed -------------------------------------------------------------------------
 
 def start_change_log(changes: DataFrame, log: str, checkpoint: str,
-                     trigger: dict | None = None) -> StreamingQuery:
+                     trigger: dict | None = None, base: DataFrame | None = None,
+                     serving: str | None = None, compact_every: int | None = None
+                     ) -> StreamingQuery:
     """Record arriving changes, one partition per micro-batch (a replay rewrites its own).
 
     Within a batch each purchase keeps only its winning change, so the log
     grows with the number of changed purchases per batch, not with repeats.
+    The serving table is read merge-on-read (``serving_from_log``); with
+    ``base``, ``serving`` and ``compact_every`` the job also rewrites the
+    compacted serving table every ``compact_every`` batches, so a job that runs
+    for months keeps a current snapshot without rewriting it on every batch.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         _write_batch(latest_changes(batch), log, batch_id)
+        if serving and base is not None and compact_every and (batch_id + 1) % compact_every == 0:
+            compact(base, batch.sparkSession.read.parquet(log), serving)
 
     return _start(changes.writeStream.foreachBatch(write), checkpoint, trigger)
 
@@ -164,3 +172,11 @@ def serving_from_log(base: DataFrame, log: DataFrame) -> DataFrame:
     """
     return merge_changes(base, log.drop("batch_id"))
 
+
+def compact(base: DataFrame, log: DataFrame, serving: str) -> None:
+    """Rewrite the serving snapshot from ``base`` and the whole change log.
+
+    A function of its inputs only, so running it again (after a replayed
+    batch or a restart) writes the same table.
+    """
+    serving_from_log(base, log).write.mode("overwrite").parquet(serving)
