@@ -33,13 +33,6 @@ def impute_group_median(df: DataFrame, column: str, by: str | list[str]) -> Data
     return filled.withColumn(column, F.coalesce(F.col(column), F.col("_median"))).select(*df.columns)
 
 
-def imputation_report(before: DataFrame, after: DataFrame, column: str) -> DataFrame:
-    """Missing values of ``column`` before and after filling (NaN counts as missing before)."""
-    b = before.agg(F.count_if(clean_double(F.col(column)).isNull()).alias("n_null_before"))
-    a = after.agg(F.count_if(F.col(column).isNull()).alias("n_null_after"))
-    return b.crossJoin(a)
-
-
 def columns_equal(df: DataFrame, a: str, b: str) -> DataFrame:
     """One row: whether ``a`` equals ``b`` on every row; a null on either side is a mismatch."""
     mismatch = F.count_if(~F.coalesce(F.col(a) == F.col(b), F.lit(False)))

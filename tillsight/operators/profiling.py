@@ -7,7 +7,7 @@ summaries ever reach the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -167,14 +167,21 @@ def value_counts(df: DataFrame, column: str, declared: list[str] | None = None)
 
 
 def label_shares(df: DataFrame, column: str, declared: list[str], places: int = 1) -> DataFrame:
-    """For each declared label in order: its row count and percentage of all rows."""
+    """For each declared label in order: its row count and percentage of all rows.
+
+    The total runs over the small per-value count table (undeclared values and
+    null included), so the rows are scanned once and nothing is cross-joined.
+    """
     spark = df.sparkSession
     names = spark.createDataFrame([(i, v) for i, v in enumerate(declared)], "_i int, label string")
     counts = df.groupBy(F.col(column).alias("label")).agg(F.count(F.lit(1)).alias("n"))
-    total = counts.select(F.sum("n").alias("_total"))
-    return (names.join(counts, "label", "left").crossJoin(total)
-            .select("label", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
-                    pct(F.coalesce("n", F.lit(0)), F.col("_total"), places).alias("pct"), "_i")
+    everything = Window.partitionBy()
+    n = F.coalesce("n", F.lit(0))
+    return (names.join(counts, "label", "full")
+            .withColumn("_total", F.sum("n").over(everything))
+            .where(F.col("_i").isNotNull())
+            .select("label", n.cast("bigint").alias("n"), pct(n, F.col("_total"), places).alias("pct"),
+                    "_i")
             .orderBy("_i").drop("_i"))
 
 
@@ -189,10 +196,16 @@ def category_rating_medians(df: DataFrame, value: str = "rating", by: str = "cat
 
 
 def imputation_counts(raw: DataFrame, prepared: DataFrame, column: str = "rating") -> DataFrame:
-    """Missing values before (null or NaN) and after filling."""
-    before = raw.agg(F.count_if(_present(raw, column).isNull()).alias("n_null_before"))
-    after = prepared.agg(F.count_if(F.col(column).isNull()).alias("n_null_after"))
-    return before.crossJoin(after)
+    """Missing values before (null or NaN) and after filling.
+
+    Both tables are counted by one aggregate over their union, so each side is
+    partially aggregated where it lies and no join is needed.
+    """
+    none = F.lit(None).cast("boolean")
+    before = raw.select(_present(raw, column).isNull().alias("_before"), none.alias("_after"))
+    after = prepared.select(none.alias("_before"), F.col(column).isNull().alias("_after"))
+    return before.unionByName(after).agg(F.count_if(F.col("_before")).alias("n_null_before"),
+                                         F.count_if(F.col("_after")).alias("n_null_after"))
 
 
 def quartile_edges(df: DataFrame, column: str = "age",
