@@ -1,4 +1,4 @@
-"""The ten business questions, over the prepared transaction table.
+"""The ten business questions and the discount uplift, over the prepared transaction table.
 
 Each one is a grouped aggregate with map-side partial aggregation; ranking
 windows and shares run over the grouped rows only, never over transactions.
@@ -113,6 +113,34 @@ def revenue_by_age_group(tx: DataFrame) -> DataFrame:
             .orderBy(F.col("total_revenue").desc_nulls_last(), F.col("age_group").asc_nulls_first()))
 
 
+def discount_uplift(tx: DataFrame) -> DataFrame:
+    """Mean spend with and without a discount per category and season, and the uplift.
+
+    Purchases whose discount flag is missing count on neither side. The uplift
+    is the percentage by which the discounted mean exceeds the full-price mean,
+    computed from the integer sums and counts, so it is exact before rounding.
+    """
+    disc = F.col("discount_applied") == labels.YES
+    full = F.col("discount_applied") == labels.NO
+    amount = F.col("amount_usd")
+    grouped = (tx.groupBy("category", "season")
+               .agg(F.count_if(disc).alias("n_discounted"),
+                    mean_int(F.when(disc, amount), 2).alias("avg_spend_discounted"),
+                    F.sum(F.when(disc, amount)).alias("_sd"),
+                    F.count(F.when(disc, amount)).alias("_nd"),
+                    F.count_if(full).alias("n_full_price"),
+                    mean_int(F.when(full, amount), 2).alias("avg_spend_full_price"),
+                    F.sum(F.when(full, amount)).alias("_sf"),
+                    F.count(F.when(full, amount)).alias("_nf")))
+    big = "decimal(38,0)"
+    gap = F.col("_sd").cast(big) * F.col("_nf") - F.col("_sf").cast(big) * F.col("_nd")
+    base = F.col("_sf").cast(big) * F.col("_nd")
+    return (grouped.select("category", "season", "n_discounted", "avg_spend_discounted",
+                           "n_full_price", "avg_spend_full_price",
+                           F.when(F.col("_nd") > 0, pct(gap, base, 1)).alias("uplift_pct"))
+            .orderBy(F.col("category").asc_nulls_first(), F.col("season").asc_nulls_first()))
+
+
 BUSINESS_QUERIES = {
     "revenue_by_gender": revenue_by_gender,
     "discounted_high_spenders": discounted_high_spenders,

@@ -1,8 +1,11 @@
-"""Customer and revenue trends over time: cohort retention, year-on-year revenue, arrival delays.
+"""Customer and revenue trends over time: cohort retention, year-on-year revenue,
+arrival delays and the time between a customer's purchases.
 
-All three work on distinct purchases or arrivals reduced to small grouped
-tables first (customer-month pairs, category-months, shipping methods), so the
-windows and self-joins only ever see those grouped rows.
+Cohorts, yearly trends and delays work on distinct purchases or arrivals reduced
+to small grouped tables first (customer-month pairs, category-months, shipping
+methods), so the windows and self-joins only ever see those grouped rows. Gaps
+between consecutive purchases need the rows in order per customer; a customer
+with very many rows is cut into time slices first (see ``previous_in_key``).
 """
 
 from __future__ import annotations
@@ -10,8 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillsight.functions import labels
 from tillsight.functions.measures import pct
-from tillsight.operators.history import MICROS_PER_HOUR, dedupe_purchases, utc_date
+from tillsight.functions.small import bounded_rows
+from tillsight.operators.history import MICROS_PER_DAY, MICROS_PER_HOUR, dedupe_purchases, utc_date
+
+# Rows of one key that one task orders at most before the key is cut into time slices.
+HOT_ROWS = 500_000
 
 
 def utc_month(ts) -> F.Column:
@@ -77,3 +85,71 @@ def arrival_delay_by_shipping(purchases: DataFrame, rank_error: float = 0.001) -
                     F.col("_q")[0].alias("p50_hours"), F.col("_q")[1].alias("p90_hours"),
                     F.col("_q")[2].alias("p99_hours"), "max_hours")
             .orderBy(F.col("shipping_type").asc_nulls_first()))
+
+
+def previous_in_key(df: DataFrame, key: str, ts: str, tiebreak: str, out: str,
+                    hot_rows: int = HOT_ROWS, sizes_from: DataFrame | None = None) -> DataFrame:
+    """Add ``out``: the ``ts`` of the row before each row of the same ``key``.
+
+    Rows are ordered by ``ts``, then ``tiebreak``; the first row of a key gets
+    null. ``key`` must not be null. A window per key alone would sort a key that
+    holds a third of all rows in a single task, so a key with more than
+    ``hot_rows`` rows is cut into time slices of about ``hot_rows`` rows each.
+    The window then runs per (key, slice), and the first row of a slice takes
+    the last time of the key's previous non-empty slice from a small table of
+    slice ends. The hot keys are found by one aggregate (partial per task) over
+    ``sizes_from`` (default ``df``); any table with about the same rows per key,
+    such as the input before deduplication, will do, as the slicing only steers
+    the work and the result is exact for any slicing. With no hot key the plan
+    is a plain window per key.
+    """
+    micros = F.unix_micros(F.col(ts))
+    measured = df if sizes_from is None else sizes_from
+    stats = measured.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.min(micros).alias("_lo"),
+                                      F.max(micros).alias("_hi"))
+    width = F.floor((F.col("_hi") - F.col("_lo")).cast("double") * hot_rows / F.col("_n")) + 1
+    hot = stats.where(F.col("_n") > hot_rows).select(key, "_lo", width.cast("bigint").alias("_w"))
+    found = bounded_rows(hot)
+    if found == []:
+        per_key = Window.partitionBy(key).orderBy(F.col(ts), F.col(tiebreak))
+        return df.withColumn(out, F.lag(ts).over(per_key))
+    hot = hot if found is None else F.broadcast(df.sparkSession.createDataFrame(found, hot.schema))
+    slice_of = F.floor((micros - F.col("_lo")) / F.col("_w"))
+    sliced = df.join(hot, key, "left").withColumn(
+        "_slice", F.coalesce(slice_of, F.lit(0)).cast("bigint"))
+    in_slice = Window.partitionBy(key, "_slice").orderBy(F.col(ts), F.col(tiebreak))
+    ordered = sliced.withColumn(out, F.lag(ts).over(in_slice))
+    per_key = Window.partitionBy(key).orderBy("_slice")
+    bridges = (sliced.where(F.col("_w").isNotNull()).groupBy(key, "_slice")
+               .agg(F.max(ts).alias("_end"))
+               .select(key, "_slice", F.lag("_end").over(per_key).alias("_bridge")))
+    return (ordered.join(bridges, [key, "_slice"], "left")
+            .withColumn(out, F.coalesce(F.col(out), F.col("_bridge")))
+            .select(*df.columns, out))
+
+
+def repeat_interval_by_tier(purchases: DataFrame, rank_error: float = 0.001,
+                            hot_rows: int = HOT_ROWS) -> DataFrame:
+    """Days between a customer's consecutive distinct purchases, per customer tier.
+
+    Each gap belongs to the later purchase and its tier (by the feature rule on
+    that purchase's count of earlier purchases). Per tier: customers with a gap,
+    gaps, exact mean, minimum and maximum, and the median and 90th percentile
+    from mergeable quantile sketches (rank error ``rank_error``).
+    """
+    distinct = (dedupe_purchases(purchases).where(F.col("customer_id").isNotNull())
+                .select("purchase_id", "customer_id", "previous_purchases", "purchased_at"))
+    known = purchases.where(F.col("customer_id").isNotNull())
+    gaps = previous_in_key(distinct, "customer_id", "purchased_at", "purchase_id", "_prev",
+                           hot_rows, sizes_from=known).where(F.col("_prev").isNotNull())
+    days = (F.unix_micros("purchased_at") - F.unix_micros("_prev")) / float(MICROS_PER_DAY)
+    qs = F.percentile_approx(days, [0.5, 0.9], int(round(10 / rank_error)))
+    order = F.array_position(F.array(*[F.lit(t) for t in labels.TIERS]), F.col("customer_tier"))
+    return (gaps.groupBy(labels.feature_tier(F.col("previous_purchases")).alias("customer_tier"))
+            .agg(F.count_distinct("customer_id").alias("n_customers"),
+                 F.count(F.lit(1)).alias("n_intervals"), F.avg(days).alias("mean_days"),
+                 F.min(days).alias("min_days"), qs.alias("_q"), F.max(days).alias("max_days"))
+            .select("customer_tier", "n_customers", "n_intervals", "mean_days", "min_days",
+                    F.col("_q")[0].alias("p50_days"), F.col("_q")[1].alias("p90_days"),
+                    "max_days")
+            .orderBy(order))

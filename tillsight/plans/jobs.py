@@ -451,3 +451,13 @@ def category_month_trend(spark: SparkSession, folder: str) -> DataFrame:
 def arrival_delay_by_shipping(spark: SparkSession, folder: str) -> DataFrame:
     """Arrival delay percentiles per shipping method."""
     return trends.arrival_delay_by_shipping(tables.purchases(spark, folder))
+
+
+def repeat_interval_by_tier(spark: SparkSession, folder: str) -> DataFrame:
+    """Days between a customer's consecutive purchases per customer tier."""
+    return trends.repeat_interval_by_tier(tables.purchases(spark, folder))
+
+
+def discount_uplift(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean spend with and without a discount per category and season."""
+    return reports.discount_uplift(transactions(spark, folder))
