@@ -144,11 +144,16 @@ def repeat_interval_by_tier(purchases: DataFrame, rank_error: float = 0.001,
                            hot_rows, sizes_from=known).where(F.col("_prev").isNotNull())
     days = (F.unix_micros("purchased_at") - F.unix_micros("_prev")) / float(MICROS_PER_DAY)
     qs = F.percentile_approx(days, [0.5, 0.9], int(round(10 / rank_error)))
+    tier = labels.feature_tier(F.col("previous_purchases")).alias("customer_tier")
+    figures = (gaps.groupBy(tier)
+               .agg(F.count(F.lit(1)).alias("n_intervals"), F.avg(days).alias("mean_days"),
+                    F.min(days).alias("min_days"), qs.alias("_q"), F.max(days).alias("max_days")))
+    # Customers per tier in two levels, apart from the sketches: a distinct count in the same
+    # aggregate would keep one sketch per (tier, customer) pair.
+    customers = (gaps.select(tier, "customer_id").distinct().groupBy("customer_tier")
+                 .agg(F.count(F.lit(1)).alias("n_customers")))
     order = F.array_position(F.array(*[F.lit(t) for t in labels.TIERS]), F.col("customer_tier"))
-    return (gaps.groupBy(labels.feature_tier(F.col("previous_purchases")).alias("customer_tier"))
-            .agg(F.count_distinct("customer_id").alias("n_customers"),
-                 F.count(F.lit(1)).alias("n_intervals"), F.avg(days).alias("mean_days"),
-                 F.min(days).alias("min_days"), qs.alias("_q"), F.max(days).alias("max_days"))
+    return (figures.join(customers, "customer_tier")
             .select("customer_tier", "n_customers", "n_intervals", "mean_days", "min_days",
                     F.col("_q")[0].alias("p50_days"), F.col("_q")[1].alias("p90_days"),
                     "max_days")
