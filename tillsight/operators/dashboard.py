@@ -107,6 +107,27 @@ def rating_ranking(tx: DataFrame) -> DataFrame:
             .orderBy("item_rank"))
 
 
+def state_revenue_rank(tx: DataFrame) -> DataFrame:
+    """Revenue, purchases, distinct customers and mean spend per state, ranked by revenue.
+
+    Distinct customers are counted in two levels ((state, customer) pairs
+    first), so the shared walk-in account is reduced per task before any
+    shuffle; the ranking window only sees one row per state.
+    """
+    pairs = (tx.groupBy("state", "customer_id")
+             .agg(F.sum("amount_usd").alias("_s"), F.count(F.lit(1)).alias("_n"),
+                  F.count("amount_usd").alias("_na")))
+    per_state = (pairs.groupBy("state")
+                 .agg(F.sum("_s").alias("total_revenue"), F.sum("_n").alias("n_purchases"),
+                      F.count("customer_id").alias("n_customers"),
+                      ratio_round(F.sum("_s"), F.sum("_na"), 2).alias("avg_spend")))
+    ranking = Window.orderBy(F.col("total_revenue").desc_nulls_last(), F.col("state").asc_nulls_first())
+    return (per_state.withColumn("revenue_rank", F.row_number().over(ranking).cast("bigint"))
+            .select("revenue_rank", "state", "total_revenue", "n_purchases", "n_customers",
+                    "avg_spend")
+            .orderBy("revenue_rank"))
+
+
 def slicer_condition(column: str, values) -> Column | None:
     """The slicer test for one column: None when the list sets no condition."""
     if values is None:

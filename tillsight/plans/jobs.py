@@ -461,3 +461,8 @@ def repeat_interval_by_tier(spark: SparkSession, folder: str) -> DataFrame:
 def discount_uplift(spark: SparkSession, folder: str) -> DataFrame:
     """Mean spend with and without a discount per category and season."""
     return reports.discount_uplift(transactions(spark, folder))
+
+
+def state_revenue_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """States ranked by revenue, with purchases, distinct customers and mean spend."""
+    return dashboard.state_revenue_rank(transactions(spark, folder))
