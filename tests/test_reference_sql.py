@@ -25,7 +25,8 @@ QUERIES = {
         "purchases_as_of", "prepare_serving_transactions", "customer_summary",
         "frequency_declared_vs_observed", "late_arrival_report", "duplicate_uploads",
         "export_transactions_csv", "publish_transactions_table", "cohort_retention",
-        "category_month_trend", "discount_uplift", "state_revenue_rank"]},
+        "category_month_trend", "discount_uplift", "state_revenue_rank",
+        "payment_method_mix"]},
     "prepare_transactions": jobs.prepare_transactions_job,
     "stream_ingest_purchases": streams.stream_ingest_purchases,
     "stream_daily_category_revenue": streams.stream_daily_category_revenue,
@@ -40,7 +41,8 @@ ORDERED = {"top_rated_items", "subscription_comparison", "top_discounted_items",
            "category_revenue", "tier_share", "age_distribution", "best_sellers",
            "category_season_matrix", "rating_ranking", "shipping_ranking", "preview_rows",
            "value_counts", "tier_label_shares", "late_arrival_report", "cohort_retention",
-           "category_month_trend", "discount_uplift", "state_revenue_rank"}
+           "category_month_trend", "discount_uplift", "state_revenue_rank",
+           "payment_method_mix"}
 
 
 def test_every_statement_belongs_to_a_query():

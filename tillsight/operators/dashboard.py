@@ -128,6 +128,29 @@ def state_revenue_rank(tx: DataFrame) -> DataFrame:
             .orderBy("revenue_rank"))
 
 
+def payment_method_mix(tx: DataFrame) -> DataFrame:
+    """Per category and payment method: purchases, revenue, their shares within the category,
+    and the share of those purchases that had a discount.
+
+    The shares are windows over the grouped (category, method) rows only.
+    """
+    in_category = Window.partitionBy("category")
+    grouped = (tx.groupBy("category", "payment_method")
+               .agg(F.count(F.lit(1)).alias("n_purchases"),
+                    F.sum("amount_usd").alias("total_revenue"),
+                    F.count_if(F.col("discount_applied") == labels.YES).alias("_nd")))
+    return (grouped
+            .select("category", "payment_method", "n_purchases",
+                    pct(F.col("n_purchases"), F.sum("n_purchases").over(in_category), 1)
+                    .alias("purchase_share_pct"),
+                    "total_revenue",
+                    pct(F.col("total_revenue"), F.sum("total_revenue").over(in_category), 1)
+                    .alias("revenue_share_pct"),
+                    pct(F.col("_nd"), F.col("n_purchases"), 1).alias("discounted_pct"))
+            .orderBy(F.col("category").asc_nulls_first(), F.col("n_purchases").desc(),
+                     F.col("payment_method").asc_nulls_first()))
+
+
 def slicer_condition(column: str, values) -> Column | None:
     """The slicer test for one column: None when the list sets no condition."""
     if values is None:

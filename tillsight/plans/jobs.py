@@ -466,3 +466,8 @@ def discount_uplift(spark: SparkSession, folder: str) -> DataFrame:
 def state_revenue_rank(spark: SparkSession, folder: str) -> DataFrame:
     """States ranked by revenue, with purchases, distinct customers and mean spend."""
     return dashboard.state_revenue_rank(transactions(spark, folder))
+
+
+def payment_method_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment method shares of purchases and revenue within each category."""
+    return dashboard.payment_method_mix(transactions(spark, folder))
