@@ -6,6 +6,8 @@ import datetime
 import math
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
@@ -38,6 +40,21 @@ def test_previous_in_key_is_exact_for_any_slicing(spark, hot_rows):
     assert got == _brute_previous(data)
 
 
+# Made-up rows: a few keys, minute offsets with many ties, any slicing threshold.
+ROWS = st.lists(st.tuples(st.integers(0, 3), st.integers(0, 40)), min_size=1, max_size=60)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=ROWS, hot_rows=st.integers(1, 8))
+def test_previous_in_key_property(spark, rows, hot_rows):
+    base = datetime.datetime(2025, 6, 1)
+    data = [(k, base + datetime.timedelta(minutes=m), i) for i, (k, m) in enumerate(rows)]
+    df = spark.createDataFrame(data, "k bigint, at timestamp, id bigint")
+    got = {r["id"]: r["prev"] for r in
+           trends.previous_in_key(df, "k", "at", "id", "prev", hot_rows=hot_rows).collect()}
+    assert got == _brute_previous(data)
+
+
 def _tier(previous):
     if previous == 1:
         return labels.TIER_NEW
