@@ -40,6 +40,17 @@ def test_previous_in_key_is_exact_for_any_slicing(spark, hot_rows):
     assert got == _brute_previous(data)
 
 
+def test_previous_in_key_without_broadcast_is_exact(spark):
+    base = datetime.datetime(2025, 3, 1)
+    # Made-up rows: two hot keys and one small key; a zero bound forces the shuffle join.
+    data = [(k, base + datetime.timedelta(minutes=(i * 7) % 23), i)
+            for i, k in enumerate([1, 2] * 20 + [3])]
+    df = spark.createDataFrame(data, "k bigint, at timestamp, id bigint")
+    got = {r["id"]: r["prev"] for r in trends.previous_in_key(
+        df, "k", "at", "id", "prev", hot_rows=4, max_broadcast_rows=0).collect()}
+    assert got == _brute_previous(data)
+
+
 # Made-up rows: a few keys, minute offsets with many ties, any slicing threshold.
 ROWS = st.lists(st.tuples(st.integers(0, 3), st.integers(0, 40)), min_size=1, max_size=60)
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions import labels
 from tillsight.functions.measures import pct
-from tillsight.functions.small import bounded_rows
+from tillsight.functions.small import MAX_BROADCAST_ROWS, bounded_rows
 from tillsight.operators.history import MICROS_PER_DAY, MICROS_PER_HOUR, dedupe_purchases, utc_date
 
 # Rows of one key that one task orders at most before the key is cut into time slices.
@@ -88,7 +88,8 @@ def arrival_delay_by_shipping(purchases: DataFrame, rank_error: float = 0.001) -
 
 
 def previous_in_key(df: DataFrame, key: str, ts: str, tiebreak: str, out: str,
-                    hot_rows: int = HOT_ROWS, sizes_from: DataFrame | None = None) -> DataFrame:
+                    hot_rows: int = HOT_ROWS, sizes_from: DataFrame | None = None,
+                    max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Add ``out``: the ``ts`` of the row before each row of the same ``key``.
 
     Rows are ordered by ``ts``, then ``tiebreak``; the first row of a key gets
@@ -101,7 +102,8 @@ def previous_in_key(df: DataFrame, key: str, ts: str, tiebreak: str, out: str,
     ``sizes_from`` (default ``df``); any table with about the same rows per key,
     such as the input before deduplication, will do, as the slicing only steers
     the work and the result is exact for any slicing. With no hot key the plan
-    is a plain window per key.
+    is a plain window per key; with more than ``max_broadcast_rows`` hot keys
+    their slice widths are joined by a shuffle join instead of a broadcast.
     """
     micros = F.unix_micros(F.col(ts))
     measured = df if sizes_from is None else sizes_from
@@ -109,7 +111,7 @@ def previous_in_key(df: DataFrame, key: str, ts: str, tiebreak: str, out: str,
                                       F.max(micros).alias("_hi"))
     width = F.floor((F.col("_hi") - F.col("_lo")).cast("double") * hot_rows / F.col("_n")) + 1
     hot = stats.where(F.col("_n") > hot_rows).select(key, "_lo", width.cast("bigint").alias("_w"))
-    found = bounded_rows(hot)
+    found = bounded_rows(hot, max_broadcast_rows)
     if found == []:
         per_key = Window.partitionBy(key).orderBy(F.col(ts), F.col(tiebreak))
         return df.withColumn(out, F.lag(ts).over(per_key))
