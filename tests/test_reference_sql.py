@@ -26,7 +26,7 @@ QUERIES = {
         "frequency_declared_vs_observed", "late_arrival_report", "duplicate_uploads",
         "export_transactions_csv", "publish_transactions_table", "cohort_retention",
         "category_month_trend", "discount_uplift", "state_revenue_rank",
-        "payment_method_mix"]},
+        "payment_method_mix", "season_mix_by_age_band"]},
     "prepare_transactions": jobs.prepare_transactions_job,
     "stream_ingest_purchases": streams.stream_ingest_purchases,
     "stream_daily_category_revenue": streams.stream_daily_category_revenue,
@@ -42,7 +42,7 @@ ORDERED = {"top_rated_items", "subscription_comparison", "top_discounted_items",
            "category_season_matrix", "rating_ranking", "shipping_ranking", "preview_rows",
            "value_counts", "tier_label_shares", "late_arrival_report", "cohort_retention",
            "category_month_trend", "discount_uplift", "state_revenue_rank",
-           "payment_method_mix"}
+           "payment_method_mix", "season_mix_by_age_band"}
 
 
 def test_every_statement_belongs_to_a_query():

@@ -151,6 +151,26 @@ def payment_method_mix(tx: DataFrame) -> DataFrame:
                      F.col("payment_method").asc_nulls_first()))
 
 
+def season_mix_by_age_band(tx: DataFrame) -> DataFrame:
+    """Per age band and season: purchases, revenue and their shares within the band.
+
+    The shares are windows over the grouped (band, season) rows only.
+    """
+    in_band = Window.partitionBy("age_group")
+    grouped = (tx.groupBy("age_group", "season")
+               .agg(F.count(F.lit(1)).alias("n_purchases"),
+                    F.sum("amount_usd").alias("total_revenue")))
+    order = F.array_position(F.array(*[F.lit(b) for b in labels.AGE_BANDS]), F.col("age_group"))
+    return (grouped
+            .select("age_group", "season", "n_purchases",
+                    pct(F.col("n_purchases"), F.sum("n_purchases").over(in_band), 1)
+                    .alias("purchase_share_pct"),
+                    "total_revenue",
+                    pct(F.col("total_revenue"), F.sum("total_revenue").over(in_band), 1)
+                    .alias("revenue_share_pct"))
+            .orderBy(order.asc_nulls_first(), F.col("season").asc_nulls_first()))
+
+
 def slicer_condition(column: str, values) -> Column | None:
     """The slicer test for one column: None when the list sets no condition."""
     if values is None:

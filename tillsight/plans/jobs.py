@@ -471,3 +471,8 @@ def state_revenue_rank(spark: SparkSession, folder: str) -> DataFrame:
 def payment_method_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Payment method shares of purchases and revenue within each category."""
     return dashboard.payment_method_mix(transactions(spark, folder))
+
+
+def season_mix_by_age_band(spark: SparkSession, folder: str) -> DataFrame:
+    """Season shares of purchases and revenue within each age band."""
+    return dashboard.season_mix_by_age_band(transactions(spark, folder))
