@@ -46,7 +46,7 @@ def prob_min_hash(element: np.ndarray, weight: np.ndarray, owner: np.ndarray, n_
     seed = element.copy()
     while len(element):
         seed = mix(seed + np.uint64(0x9E3779B97F4A7C15))
-        time = time - np.log1p(-(seed >> np.uint64(11)) * 2.0 ** -53) / weight
+        time = time - np.log1p((seed >> np.uint64(11)).astype(float) * -2.0 ** -53) / weight
         register = owner * registers + (mix(seed ^ np.uint64(0x5851F42D4C957F2D))
                                         % np.uint64(registers)).astype(np.int64)
         np.minimum.at(soonest, register, time)
@@ -101,7 +101,7 @@ def _verified(pairs: DataFrame, shingles: DataFrame, min_similarity: float) -> D
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     min_similarity: float = MIN_SIMILARITY, shingle_words: int = SHINGLE_WORDS,
                     bands: int = BANDS, band_rows: int = BAND_ROWS) -> DataFrame:
-    """The duplicate class of every row: ``id_col``, ``class_id``, ``class_size``, ``keep``.
+    """The duplicate class of every row: ``id_col``, ``class_id``, ``class_size``, ``keep``, ``row``.
 
     Two rows are linked when their sets of ``shingle_words``-word shingles
     (lower case, split at white space) have a Jaccard similarity of at least
@@ -111,7 +111,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     A text without words, null included, is a class of its own. A text shorter
     than a shingle is one shingle. Null ids count as larger than all others.
-    Other columns are ignored. With the default bands a pair at the limit is
+    Other columns are ignored. ``row`` numbers the rows as they are read, so
+    ``docs`` must be a stored table, whose rows come in the same order each time. With the default bands a pair at the limit is
     missed once in 10,000 times, and closer pairs less often.
     """
     nodes = _linked_rows(docs, id_col, text_col, min_similarity, shingle_words, bands, band_rows)
@@ -123,6 +124,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         (F.col("row") == F.col("first.row")).alias("keep"), "row")
 
 
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """One document of each class, in the columns of the input (see :func:`near_duplicates`)."""
+    classes = near_duplicates(docs, id_col, text_col, **options)
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("page"),
+                       F.monotonically_increasing_id().alias("row"))
+    return (rows.join(classes.where("not keep").select("row"), "row", "left_anti")
+            .select(*[F.col("page")[c].alias(c) for c in docs.columns]))
+
+
 def _linked_rows(docs, id_col, text_col, min_similarity, k, bands, band_rows) -> DataFrame:
     """One row per document: id, row and the smallest row number of its class."""
     text = F.col(text_col)

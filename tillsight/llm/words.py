@@ -31,16 +31,26 @@ _BYTE_CODE[:33] = 0  # white space and control characters separate words
 _POWERS = np.cumprod(np.full(1 << 12, 0x9E3779B97F4A7C15, dtype=np.uint64))
 
 
+def array_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """The texts in runs that hold at most ``max_bytes`` each (one text at least)."""
+    for at, end in _slices(texts, max_bytes):
+        yield texts.slice(at, end - at)
+
+
 def text_slices(batch: pa.RecordBatch, column: str = "text",
                 max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The batch in runs of rows that hold at most ``max_bytes`` of text (one row at least)."""
-    size = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False),
-                     dtype=np.int64)
+    """The batch in runs of rows that hold at most ``max_bytes`` of text each (one row at least)."""
+    for at, end in _slices(batch[column], max_bytes):
+        yield batch.slice(at, end - at)
+
+
+def _slices(texts: pa.Array, max_bytes: int) -> Iterator[tuple[int, int]]:
+    size = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
     at = 0
-    while at < len(batch):
+    while at < len(texts):
         before = size[at - 1] if at else 0
         end = max(at + 1, int(np.searchsorted(size, before + max_bytes, side="right")))
-        yield batch.slice(at, end - at)
+        yield at, end
         at = end
 
 
