@@ -8,8 +8,9 @@ their probability Jaccard similarity, so texts that agree in a whole band of
 registers become candidates. Candidates are then compared exactly.
 
 Copies never meet pairwise: equal texts are one node, and within a bucket each
-node is first compared with one hub only. What the hubs leave unlinked in a
-bucket is compared with the bucket's other classes, so no link is lost.
+node is first compared with one hub only. What the hubs leave unlinked is
+compared block by block with all texts that buckets connect it with, so no link
+is lost.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 BANDS = 32
 BAND_ROWS = 6
+#: Texts compared with as many others at once.
+BLOCK_NODES = 256
 
 _SET_BITS = np.uint64(40)
 
@@ -160,11 +163,11 @@ def _linked_rows(docs, id_col, text_col, min_similarity, k, bands, band_rows) ->
         F.max(F.struct("weight", "node"))["node"].alias("hub"))
     stars = (buckets.join(hubs, "band").where("node != hub")
              .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct())
-    links = _verified(stars.checkpoint(), sets, min_similarity).checkpoint()
+    stars = stars.checkpoint()
+    links = _verified(stars, sets, min_similarity).checkpoint()
     found = components(links)
 
-    rest = _unlinked_pairs(buckets, found).checkpoint()
-    links = links.union(_verified(rest, sets, min_similarity)).checkpoint()
+    links = links.union(_links_in_families(components(stars), found, sets, min_similarity)).checkpoint()
     found = components(links)
     placed = node_of.join(found, "node", "left").select(
         "row", F.coalesce("component", "node").alias("class"))
@@ -172,18 +175,67 @@ def _linked_rows(docs, id_col, text_col, min_similarity, k, bands, band_rows) ->
             .select("id", "row", F.coalesce("class", "row").alias("class")))
 
 
-def _unlinked_pairs(buckets: DataFrame, found: DataFrame) -> DataFrame:
-    """Pairs of a bucket that still lie in different classes, but for pairs within its main class."""
-    members = (buckets.join(found, "node", "left")
-               .select("band", "node", F.coalesce("component", "node").alias("class")))
-    classes = members.groupBy("band", "class").agg(F.count(F.lit(1)).alias("n"))
-    main = (classes.groupBy("band").agg(F.max(F.struct("n", "class"))["class"].alias("main"),
-                                        F.count(F.lit(1)).alias("classes"))
-            .where("classes > 1").select("band", "main"))
-    members = members.join(main, "band")
-    outside = members.where("class != main").toDF("band", "o_node", "o_class", "o_main")
-    return (outside.join(members, "band")
-            .where((F.col("class") != F.col("o_class"))
-                   & ((F.col("class") == F.col("main")) | (F.col("node") < F.col("o_node"))))
-            .select(F.least("node", "o_node").alias("a"), F.greatest("node", "o_node").alias("b"))
-            .distinct())
+def _links_in_families(families: DataFrame, found: DataFrame, sets: DataFrame, min_similarity: float) -> DataFrame:
+    """Links that the hubs missed: pairs (a, b) of different classes within a family.
+
+    A family holds all nodes that buckets connect. The nodes outside its largest
+    class are compared with all its nodes. Both sides are cut into blocks of about
+    ``BLOCK_NODES``; a task compares two blocks at a time and returns one link per
+    node and class at most, so a large family costs no more rows than it has
+    nodes and blocks.
+    """
+    members = families.join(found.withColumnRenamed("component", "class"), "node", "left").select(
+        "node", F.col("component").alias("family"), F.coalesce("class", "node").alias("class"))
+    blocks = lambda n: F.ceil(n / BLOCK_NODES).cast("int")
+    split = (members.groupBy("family", "class").agg(F.count(F.lit(1)).alias("n"))
+             .groupBy("family").agg(F.max(F.struct("n", "class")).alias("main"), F.sum("n").alias("all"),
+                                    F.count(F.lit(1)).alias("classes"))
+             .where("classes > 1")
+             .select("family", F.col("main.class").alias("main"), blocks(F.col("all")).alias("blocks"),
+                     blocks(F.col("all") - F.col("main.n")).alias("outer_blocks")))
+    members = members.join(split, "family").join(sets, "node").checkpoint()
+    own = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
+    others = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    sides = (members.where("class != main")
+             .select("family", own("outer_blocks").alias("i"), others("blocks").alias("j"), F.lit(True).alias("outer"),
+                     "node", "class", "shingles")
+             .union(members.select("family", others("outer_blocks").alias("i"), own("blocks").alias("j"),
+                                   F.lit(False), "node", "class", "shingles")))
+    return sides.groupBy("family", "i", "j").applyInArrow(
+        lambda block: _similar(block, min_similarity), "a long, b long")
+
+
+def _similar(block: pa.Table, min_similarity: float) -> pa.Table:
+    """Links between the outer nodes of a block and its other nodes, one per outer node and class."""
+    outer = block["outer"].to_numpy()
+    node, group = block["node"].to_numpy(), block["class"].to_numpy()
+    shingles = block["shingles"].combine_chunks()
+    size = np.diff(shingles.offsets.to_numpy())
+    value, owner = shingles.flatten().to_numpy(), np.repeat(np.arange(len(node)), size)
+    _, value = np.unique(value, return_inverse=True)
+    # Only a shingle that both sides have adds to what two texts share.
+    both = (np.bincount(value, outer[owner]) > 0) & (np.bincount(value, ~outer[owner]) > 0)
+    column = np.cumsum(both) - 1
+    kept = both[value]
+    value, owner = column[value[kept]], owner[kept]
+    order = np.argsort(value, kind="stable")
+    value, owner = value[order], owner[order]
+    left, right = np.flatnonzero(outer), np.flatnonzero(~outer)
+    place = np.zeros(len(node), np.int64)
+    place[left], place[right] = np.arange(len(left)), np.arange(len(right))
+    shared = np.zeros((len(left), len(right)), np.float32)
+    for start in range(0, int(both.sum()), 4096):
+        at, end = np.searchsorted(value, (start, start + 4096))
+        parts = []
+        for side, n in ((True, len(left)), (False, len(right))):
+            mine = outer[owner[at:end]] == side
+            part = np.zeros((n, 4096), np.float32)
+            part[place[owner[at:end][mine]], value[at:end][mine] - start] = 1
+            parts.append(part)
+        shared += parts[0] @ parts[1].T
+    union = size[left][:, None] + size[right][None, :] - shared
+    alike = (shared >= min_similarity * union - 1e-6) & (group[left][:, None] != group[right][None, :])
+    i, j = np.nonzero(alike)
+    _, first = np.unique(np.stack([i, group[right][j]]), axis=1, return_index=True)
+    a, b = node[left][i[first]], node[right][j[first]]
+    return pa.table({"a": np.minimum(a, b).astype(np.int64), "b": np.maximum(a, b).astype(np.int64)})
