@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.llm import (benchmark_leaks, near_duplicates, packing, passages, pieces, quality, site_lines,
-                            url_rules)
+from tillsight.llm import (benchmark_leaks, near_duplicates, neighbours, packing, passages, pieces, quality,
+                            site_lines, toxicity, url_rules)
 
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"),
              ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
@@ -66,3 +66,20 @@ def packed_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as token ids packed into rows of 2,048, each document closed by an end token."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
     return packing.pack_tokens(table(spark, folder, "documents"), ranks, end_token=len(ranks.splitlines()))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, learnt from two thirds of the labels.
+
+    ``held_out`` marks the documents whose labels were not used.
+    """
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    known = docs.join(labels.where(~held_out).select("doc_id", "toxic"), "doc_id")
+    scored = toxicity.score_toxicity(docs, toxicity.learn_toxicity(known))
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors found for every twentieth id, among all others."""
+    return neighbours.nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
