@@ -10,16 +10,20 @@ Encoding composes them with a word and takes the path of least total cost.
 
 from __future__ import annotations
 
+import gc
 import re
 from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
+from tillsight.llm.words import array_slices
+
 SPACE = "▁"
 BYTE_COST = 1e6
 #: Words whose ids a task remembers; beyond that it starts afresh.
@@ -55,10 +59,10 @@ class PieceModel:
         if self.merges:
             self._grow_merge_trees()
         self.longest = max(map(len, self.ids), default=1)
-        #: How long pieces get that start with these two characters.
-        self.reach: dict[str, int] = {}
+        #: How long pieces get that end in these two characters.
+        self.tails: dict[str, int] = {}
         for piece in self.ids:
-            self.reach[piece[:2]] = max(len(piece), self.reach.get(piece[:2], 1))
+            self.tails[piece[-2:]] = max(len(piece), self.tails.get(piece[-2:], 1))
         self.known: dict[str, tuple[int, ...]] = {}
 
     def _grow_merge_trees(self) -> None:
@@ -101,51 +105,51 @@ class PieceModel:
             else:
                 j += 1
 
-    def _word(self, word: str) -> tuple[int, ...]:
-        """The ids along the cheapest path through the lexicon for one word."""
-        path = self._only_path(word) if self.merges else self._cheapest_path(word)
-        ids = self.ids
-        try:
-            return tuple([ids[p] for p in path])
-        except KeyError:  # a character in no piece
-            return tuple(chain.from_iterable(map(self._write, path)))
+    def _learn(self, words: list[str]) -> None:
+        """Encode words (sorted) and remember their ids."""
+        known, ids = self.known, self.ids
+        for word, path in self._only_paths(words) if self.merges else ((w, self._cheapest_path(w)) for w in words):
+            try:
+                known[word] = tuple([ids[p] for p in path])
+            except KeyError:  # a character in no piece
+                known[word] = tuple(chain.from_iterable(map(self._write, path)))
 
-    def _only_path(self, word: str) -> list[str]:
-        """The path that the merge rule leaves open; all its costs are nil, so the first one found is best.
+    def _only_paths(self, words: list[str]) -> Iterator[tuple[str, list[str]]]:
+        """For each word the path that the merge rule leaves open; all its costs are nil, so it is the cheapest.
 
-        Tries long pieces first. Since only one path leads to each position, a
-        position that proved a dead end is never tried again.
+        Only one path leads to each position, and it depends only on what comes
+        before. So a word goes on from where it parts from the word before it.
         """
-        ids, apart, reach, n = self.ids, self.apart, self.reach, len(word)
-        path, dead, start, last = [], (), 0, None
-        end = reach.get(word[:2], 1)
-        while start < n:
-            while end > start:
-                piece = word[start:end]
-                if piece in ids and (not dead or end not in dead):
-                    if last is None:
-                        break
-                    pair = last, piece
-                    free = apart.get(pair)
-                    if free is None:
-                        free = apart[pair] = self._stay_apart(last, piece)
-                    if free:
-                        break
-                end -= 1
-            else:
-                end = start + 1
-                if word[start] in ids or end in dead:
-                    dead = {start, *dead}
-                    end = start - 1
-                    start -= len(path.pop())
-                    last = path[-1] if path and path[-1] in ids else None
-                    continue
-                piece = word[start]
-            path.append(piece)
-            last = piece if piece in ids else None
-            start = end
-            end = min(n, start + reach.get(word[start:start + 2], 1))
-        return path
+        ids, apart, tails = self.ids, self.apart, self.tails
+        before, last = "", [""]
+        for word in words:
+            same = 0
+            for x, y in zip(word, before):
+                if x != y:
+                    break
+                same += 1
+            del last[same + 1:]
+            for end in range(same + 1, len(word) + 1):
+                for start in range(max(0, end - tails.get(word[max(0, end - 2):end], 1)), end):
+                    piece = word[start:end]
+                    if piece in ids:
+                        left = last[start]
+                        if left not in ids:  # the word's start, or a character in no piece
+                            break
+                        free = apart.get((left, piece))
+                        if free is None:
+                            free = apart[left, piece] = self._stay_apart(left, piece)
+                        if free:
+                            break
+                else:
+                    piece = word[end - 1]
+                last.append(piece)
+            before, path, end = word, [], len(word)
+            while end:
+                path.append(last[end])
+                end -= len(last[end])
+            path.reverse()
+            yield word, path
 
     def _cheapest_path(self, word: str) -> list[str]:
         """The path of least total cost, position by position."""
@@ -180,17 +184,17 @@ class PieceModel:
 
     def encode(self, text: str) -> list[int]:
         """The piece ids of a text."""
-        known, ids = self.known, []
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: list[str]) -> list[list[int]]:
+        """The piece ids of many texts; words they share are encoded once."""
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known.clear()
         if len(self.apart) > REMEMBERED_WORDS:
             self.apart.clear()
-        for word in self.words.findall(self.normalise(text)):
-            found = known.get(word)
-            if found is None:
-                found = known[word] = self._word(word)
-            ids += found
-        return ids
+        split = [self.words.findall(self.normalise(text)) for text in texts]
+        self._learn(sorted(set(chain.from_iterable(split)).difference(self.known)))
+        return [list(chain.from_iterable(map(self.known.__getitem__, words))) for words in split]
 
     def decode(self, ids: list[int]) -> str:
         """The text of piece ids; control pieces write nothing, broken bytes a replacement sign."""
@@ -226,12 +230,15 @@ def encode(model: bytes):
     """A function of a text column: its piece ids, null for a null text."""
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        machine, out, ends = _model(model), [], [0]
-        for text in texts:
-            out.append(np.array(machine.encode(text.as_py() or ""), np.int32))
-            ends.append(ends[-1] + len(out[-1]))
-        flat = np.concatenate(out) if out else np.zeros(0, np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat), mask=texts.is_null())
+        machine, out = _model(model), [np.zeros(0, np.int32)]
+        gc.disable()  # nothing here forms cycles, and each collection would visit all remembered words
+        try:
+            for part in array_slices(texts):
+                out += [np.array(x, np.int32) for x in machine.encode_all(pc.fill_null(part, "").to_pylist())]
+        finally:
+            gc.enable()
+        ends = np.cumsum([len(x) for x in out]).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(out)), mask=texts.is_null())
 
     return ids
 
