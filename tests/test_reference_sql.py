@@ -26,7 +26,8 @@ QUERIES = {
         "frequency_declared_vs_observed", "late_arrival_report", "duplicate_uploads",
         "export_transactions_csv", "publish_transactions_table", "cohort_retention",
         "category_month_trend", "discount_uplift", "state_revenue_rank",
-        "payment_method_mix", "season_mix_by_age_band"]},
+        "payment_method_mix", "season_mix_by_age_band", "overdue_customers", "item_affinity",
+        "revenue_restatement", "saved_view_scatter"]},
     "prepare_transactions": jobs.prepare_transactions_job,
     "stream_ingest_purchases": streams.stream_ingest_purchases,
     "stream_daily_category_revenue": streams.stream_daily_category_revenue,

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir, rows, same_rows
 from tillsight.operators.history import apply_amendments, dedupe_purchases
+from tillsight.plans import streams
 from tillsight.sources import tables
 from tillsight.streaming import jobs
 from tillsight.streaming.sources import amendment_stream, purchase_stream
@@ -62,7 +63,7 @@ def test_aggregates_after_restarts_equal_batch(spark, scratch_dir, purchases, bu
     table, ckpt = f"{scratch_dir}/table", f"{scratch_dir}/ckpt"
     _run_in_two_stops(spark, scratch_dir, purchases,
                       lambda s: jobs.start_aggregate(build(s), table, ckpt))
-    assert same_rows(spark.read.parquet(table), build(purchases))
+    assert same_rows(jobs.latest_result(spark, table), build(purchases))
 
 
 def test_change_feed_in_any_order_with_replays(spark, scratch_dir, purchases):
@@ -92,3 +93,18 @@ def test_change_log_compacts_while_running(spark, scratch_dir, purchases):
                                    base=base, serving=serving, compact_every=2))
     # Four batches, compacted after the second and the fourth: the snapshot is current.
     assert same_rows(spark.read.parquet(serving), apply_amendments(purchases, changes))
+
+
+def test_entry_points_read_a_table_that_grows_as_a_folder(spark, scratch_dir, purchases):
+    changes = tables.purchase_amendments(spark, data_dir("sf0.001"))
+    half = F.col("purchase_id") % 2
+    entry_points = [streams.stream_ingest_purchases, streams.stream_running_kpis, streams.stream_tier_counts,
+                    streams.stream_daily_category_revenue, streams.stream_amendments_upsert]
+    for part in (0, 1):
+        for name, df in (("purchases", purchases), ("purchase_amendments", changes)):
+            df.where(half == part).repartition(2).write.mode("append").parquet(f"{scratch_dir}/{name}.parquet")
+        got = [job(spark, scratch_dir, out=f"{scratch_dir}/out/{i}") for i, job in enumerate(entry_points)]
+    expected = [dedupe_purchases(purchases), jobs.running_kpis(purchases), jobs.tier_counts(purchases),
+                jobs.daily_category_revenue(purchases), apply_amendments(purchases, changes)]
+    for have, want in zip(got, expected):
+        assert same_rows(have.select(want.columns), want)

@@ -6,12 +6,13 @@ import csv
 import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.conftest import data_dir, rows
+from tests.conftest import data_dir, rows, same_rows
 from tillsight import schema
 from tillsight.functions import labels
+from tillsight.plans import streams
 from tillsight.sources import tables, uploads
-from tillsight.streaming.jobs import parsed_upload_stream
 
 INTEGERS = set(uploads.INTEGER_COLUMNS)
 
@@ -113,19 +114,27 @@ def test_matches_brute_force(spark, scale):
     assert got_good == expected_good
 
 
-def test_stream_parse_equals_batch(spark, scratch_dir):
+def test_upload_stream_takes_lines_and_headers_in_any_order(spark, scratch_dir):
     lines = tables.upload_lines(spark, data_dir("sf0.001"))
-    for i, upload_ids in enumerate([[1], [2, 3]]):
-        lines.where(lines.upload_id.isin(upload_ids)).write.mode("overwrite").parquet(
-            f"{scratch_dir}/src/part{i}")
-    stream = (spark.readStream.schema(schema.UPLOAD_LINES).option("recursiveFileLookup", True)
-              .option("maxFilesPerTrigger", 1).parquet(f"{scratch_dir}/src"))
-    q = (parsed_upload_stream(stream).writeStream.format("memory").queryName("upload_parse")
-         .outputMode("append").start())
-    q.processAllAvailable()
-    q.stop()
-    streamed = spark.table("upload_parse")
-    assert sorted(rows(streamed)) == sorted(rows(uploads.parse_lines(lines)))
+    newest = lines.agg(F.max("upload_id")).first()[0]
+    middle = newest // 2
+    # Newest uploads first, and for the older ones the data lines before the headers.
+    arrivals = [lines.where(F.col("upload_id") > middle),
+                lines.where((F.col("upload_id") <= middle) & (F.col("line_no") > 1)),
+                lines.where((F.col("upload_id") <= middle) & (F.col("line_no") == 1))]
+    for part in arrivals:
+        part.coalesce(1).write.mode("append").parquet(f"{scratch_dir}/upload_lines.parquet")
+        landed = streams.stream_upload_ingest(spark, scratch_dir, out=f"{scratch_dir}/out")
+    good, rejects = uploads.ingest_uploads(lines)
+    assert same_rows(landed.select(good.columns), good)
+    assert same_rows(streams.stream_upload_rejects(spark, scratch_dir, out=f"{scratch_dir}/out"), rejects)
+
+
+def test_a_very_long_quoted_field_is_one_field(spark):
+    # Made-up line with commas and doubled quotes inside a field of a million characters.
+    field = 'a,""b""' * 150_000
+    got = spark.createDataFrame([(f'1,"{field}",2',)], "line string").select(uploads.csv_fields(F.col("line")).alias("f"))
+    assert got.first()["f"] == ["1", field.replace('""', '"'), "2"]
 
 
 def test_duplicate_uploads_brute_force(spark):

@@ -15,7 +15,7 @@ def setup(spark):
     folder = data_dir("odd")
     tx = prepare_transactions(tables.purchases(spark, folder)).cache()
     saved = tables.saved_views(spark, folder)
-    out = views.view_datasets(tx, saved).cache()
+    out = views.view_datasets(tx, saved).unionByName(views.scatter_rows(tx, saved)).cache()
     return tx, saved.collect(), out
 
 
@@ -67,3 +67,17 @@ def test_category_season_cells(setup):
                        if value is not None), key=str)
     assert _dataset(out, v["view_id"], "category_season_matrix",
                     ["key1", "key2", "total_revenue"]) == expected
+
+
+def test_scatter_points_of_every_view(setup):
+    tx, saved, out = setup
+    for v in saved[:6]:
+        expected = [(v["view_id"], *(None if x is None else str(x) for x in r[:2]), r[2])
+                    for r in rows(dashboard.scatter_points(_filtered(tx, v)))]
+        assert _dataset(out, v["view_id"], "scatter_points", ["view_id", "key1", "key2", "n_rows"]) == \
+            sorted(expected, key=str)
+
+
+def test_figures_of_an_empty_table(spark):
+    tx = prepare_transactions(tables.purchases(spark, data_dir("sf0.001")).limit(0))
+    assert rows(dashboard.kpi_summary(tx)) == [(0, None, None, None, None)]

@@ -12,10 +12,10 @@ QUARTILES = [0.0, 0.25, 0.5, 0.75, 1.0]
 
 
 def fit_quantile_edges(df: DataFrame, column: str, probs: list[float] = QUARTILES) -> list[float]:
-    """Exact interpolated quantile edges of ``column``; fails if two edges are equal."""
+    """Exact interpolated quantile edges of ``column``, all None without values; fails if two are equal."""
     edges = exact_quantiles(df, [column], probs)[column]
     if any(e is None for e in edges):
-        raise ValueError(f"{column} has no values to cut into bins")
+        return edges
     if len(set(edges)) < len(edges):
         raise ValueError(f"quantile edges of {column} are not unique: {edges}")
     return edges
@@ -31,6 +31,8 @@ def quantile_bins(df: DataFrame, column: str, band_labels: list[str], out: str,
     if edges is None:
         probs = [i / len(band_labels) for i in range(len(band_labels) + 1)]
         edges = fit_quantile_edges(df, column, probs)
+    if edges[0] is None:
+        return df.withColumn(out, F.lit(None).cast("string"))
     v = F.col(column)
     expr = F.when(v.isNull(), F.lit(None).cast("string"))
     for label, upper in zip(band_labels[:-1], edges[1:-1]):

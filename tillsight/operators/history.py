@@ -62,6 +62,32 @@ def apply_amendments(purchases: DataFrame, amendments: DataFrame) -> DataFrame:
     return merge_changes(dedupe_purchases(purchases), amendments)
 
 
+def revenue_restatement(purchases: DataFrame, amendments: DataFrame) -> DataFrame:
+    """Purchases and revenue per UTC month and category, as first received and after all changes.
+
+    Both sides of a purchase are brought together once, by its id; a purchase
+    counts as changed in every month and category that it is in on either side.
+    """
+    month = F.trunc(utc_date(F.col("purchased_at")), "month").alias("month")
+
+    def side(df: DataFrame) -> DataFrame:
+        return df.select("purchase_id", F.struct(month, "category", "amount_usd").alias("at"))
+
+    both = side(dedupe_purchases(purchases)).withColumnRenamed("at", "before").join(
+        side(apply_amendments(purchases, amendments)).withColumnRenamed("at", "after"), "purchase_id", "full")
+    changed = ~F.col("before").eqNullSafe(F.col("after"))
+    key = lambda s: F.struct(s["month"].alias("month"), s["category"].alias("category"))
+    keys = F.array_distinct(F.array_compact(F.array(*[F.when(F.col(s).isNotNull(), key(F.col(s)))
+                                                      for s in ("before", "after")])))
+    rows = both.select("before", "after", changed.alias("changed"), F.explode(keys).alias("k"))
+    within = lambda s: F.col(s).isNotNull() & key(F.col(s)).eqNullSafe(F.col("k"))
+    revenue = lambda s: F.coalesce(F.sum(F.when(within(s), F.col(s)["amount_usd"])), F.lit(0)).cast("bigint")
+    return rows.groupBy("k.month", "k.category").agg(
+        F.count_if(within("before")).alias("n_before"), F.count_if(within("after")).alias("n_after"),
+        revenue("before").alias("revenue_before"), revenue("after").alias("revenue_after"),
+        F.count_if("changed").alias("n_changed"))
+
+
 def as_of(purchases: DataFrame, amendments: DataFrame, instant) -> DataFrame:
     """The serving table as it stood at ``instant``: rows received and changes made by then."""
     t = F.lit(instant).cast("timestamp")

@@ -76,6 +76,30 @@ def _dataset_rows(fine: DataFrame) -> DataFrame:
         *SLICERS, "ds.*", *ADDITIVE, "min_age", "max_age")
 
 
+def view_scatter(tx: DataFrame, views: DataFrame) -> DataFrame:
+    """Age against amount for every saved view: ``view_id``, ``age``, ``amount_usd``, ``n``.
+
+    The rows are counted once per point and slicer value before they meet the views.
+    """
+    points = ["age", "amount_usd"]
+    cells = tx.groupBy(*SLICERS, *points).agg(F.count(F.lit(1)).alias("n"))
+    sets = [list(s) + points for r in range(len(SLICERS) + 1) for s in combinations(SLICERS, r)]
+    gid = reduce(lambda a, b: a + b, [F.grouping(c) * BITS[c] for c in SLICERS])
+    cube = cells.groupingSets(sets, *SLICERS, *points).agg(gid.cast("int").alias("grouping_id"), F.sum("n").alias("n"))
+    keys = _view_keys(views)
+    cond = [keys["grouping_id"] == cube["grouping_id"]] + [keys[c].eqNullSafe(cube[c]) for c in SLICERS]
+    return keys.join(cube, cond).groupBy("view_id", *points).agg(F.sum(cube["n"]).alias("n"))
+
+
+def scatter_rows(tx: DataFrame, views: DataFrame) -> DataFrame:
+    """The scatter points as rows of the dashboard's table (see ``OUTPUT``)."""
+    points = view_scatter(tx, views)
+    filled = {"page": F.lit("customers"), "dataset": F.lit("scatter_points"), "key1": F.col("age").cast("string"),
+              "key2": F.col("amount_usd").cast("string"), "n_rows": F.col("n"), "view_id": F.col("view_id")}
+    return points.select(*[filled.get(name, F.lit(None)).cast(kind).alias(name)
+                           for name, kind in (c.split() for c in OUTPUT.split(", "))])
+
+
 def view_datasets(tx: DataFrame, views: DataFrame) -> DataFrame:
     """All dashboard datasets of all saved views, in one long table (see ``OUTPUT``).
 

@@ -44,7 +44,8 @@ def run_business_queries(spark: SparkSession, folder: str, table: str = "transac
 def refresh_dashboard(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Recompute every dashboard dataset of every saved view and store them in one table."""
     tx = prepare_transactions(tables.purchases(spark, folder))
-    datasets = views.view_datasets(tx, tables.saved_views(spark, folder))
+    saved = tables.saved_views(spark, folder)
+    datasets = views.view_datasets(tx, saved).unionByName(views.scatter_rows(tx, saved))
     target = out or work_path(spark, "dashboard_datasets")
     datasets.write.mode("overwrite").partitionBy("page").parquet(target)
     return spark.read.parquet(target)

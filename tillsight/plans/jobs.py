@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions import labels
-from tillsight.operators import (approx, cleaning, dashboard, history, models, profiling, quality,
-                                 reports, trends)
+from tillsight.operators import (approx, cleaning, customers, dashboard, history, models, profiling, quality,
+                                 reports, trends, views)
 from tillsight.plans.prepare import log_shape, prepare_transactions
 from tillsight.session import work_path
 from tillsight.sources import tables, uploads
@@ -283,7 +283,7 @@ def catalog_conformance(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- purchase history and the change feed ------------------------------------------------
 
-DEFAULT_AS_OF = "2026-01-01 00:00:00"
+DEFAULT_AS_OF = "2026-01-01 00:00:00+00:00"
 
 
 def dedupe_purchases(spark: SparkSession, folder: str) -> DataFrame:
@@ -298,23 +298,21 @@ def apply_purchase_amendments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def purchases_as_of(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """The serving table as it stood at ``as_of`` (UTC)."""
+    """The serving table as it stood at ``as_of``, an instant with its offset from UTC."""
     return history.as_of(tables.purchases(spark, folder),
                          tables.purchase_amendments(spark, folder), as_of)
 
 
-def prepare_serving_transactions(spark: SparkSession, folder: str,
+def prepare_serving_transactions(spark: SparkSession, folder: str, table: str = "transactions",
                                  out: str | None = None) -> DataFrame:
-    """Rebuild and replace the cleaned table from the amended serving table.
+    """Rebuild the cleaned table from the amended serving table and publish it in place of ``table``.
 
     The serving table is checkpointed first, so fitting the medians and age
     edges reads it rather than repeating the merge of the change feed.
     """
     serving = apply_purchase_amendments(spark, folder).checkpoint()
     prepared = prepare_transactions(serving, time_column="updated_at")
-    target = out or work_path(spark, "serving_transactions")
-    prepared.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    return publish_table(prepared, table, location=out)
 
 
 def customer_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -352,8 +350,10 @@ def ingest_csv_uploads(spark: SparkSession, folder: str, out: str | None = None)
     try:
         seen = spark.read.parquet(landed).select("upload_id", "line_no")
         fresh = batch.join(seen, ["upload_id", "line_no"], "left_anti")
-    except AnalysisException:
-        fresh = batch
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        fresh = batch  # nothing has landed yet
     fresh.write.mode("append").parquet(landed)
     return batch
 
@@ -476,3 +476,30 @@ def payment_method_mix(spark: SparkSession, folder: str) -> DataFrame:
 def season_mix_by_age_band(spark: SparkSession, folder: str) -> DataFrame:
     """Season shares of purchases and revenue within each age band."""
     return dashboard.season_mix_by_age_band(transactions(spark, folder))
+
+
+# ---- customers and corrections -----------------------------------------------------------
+
+def overdue_customers(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Overdue customers per tier and category; each of them goes to a table with the days overdue."""
+    delays = customers.customers_by_delay(tables.purchases(spark, folder))
+    target = out or work_path(spark, "overdue_customers")
+    delays.write.mode("overwrite").partitionBy("customer_tier").parquet(f"{target}/delays")
+    stored = spark.read.parquet(f"{target}/delays")
+    stored.where("days_overdue > 0").write.mode("overwrite").parquet(f"{target}/overdue")
+    return customers.overdue_counts(stored)
+
+
+def item_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    """Items that the same customers buy, with shared buyers and lift per pair."""
+    return customers.item_affinity(tables.purchases(spark, folder))
+
+
+def revenue_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """How corrections changed purchases and revenue per month and category."""
+    return history.revenue_restatement(tables.purchases(spark, folder), tables.purchase_amendments(spark, folder))
+
+
+def saved_view_scatter(spark: SparkSession, folder: str) -> DataFrame:
+    """Age against amount for every saved view."""
+    return views.view_scatter(transactions(spark, folder), tables.saved_views(spark, folder))

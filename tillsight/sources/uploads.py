@@ -43,7 +43,8 @@ HEADER_NAMES = {
 
 INTEGER_COLUMNS = ["customer_id", "age", "amount_usd", "previous_purchases"]
 DECIMAL_COLUMNS = ["rating"]
-_FIELD = r'(?<=^|,)("(?:[^"]|"")*"|[^,]*)(?=,|$)'
+# Possessive repeats never step back, so a quoted field may be of any length.
+_FIELD = r'(?<=^|,)("(?:[^"]++|"")*+"|[^,]*)(?=,|$)'
 _INTEGER = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 MAX_BROADCAST_HEADERS = 50_000
@@ -109,7 +110,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     header's, else 'bad_number' when a numeric field is neither missing nor a
     number of the right kind, else null.
     """
-    head = headers(lines).drop("uploaded_at")
+    return parse_known(lines, headers(lines).drop("uploaded_at"))
+
+
+def parse_known(lines: DataFrame, head: DataFrame) -> DataFrame:
+    """``parse_lines`` for lines whose upload has a row in ``head`` (see ``headers``); others are left out."""
     return parse_with_headers(join_small(data_lines(lines), head, "upload_id", "inner",
                                          MAX_BROADCAST_HEADERS))
 

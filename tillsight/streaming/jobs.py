@@ -9,9 +9,10 @@ state store, which ``build_session`` points at RocksDB so it spills to disk.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tillsight.functions import labels
 from tillsight.functions.measures import MICRO, clean_double, micro_units, ratio_round
@@ -38,11 +39,15 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
 
 
-def _replace(path: str):
-    """A foreachBatch function that replaces the table at ``path`` with each batch (complete mode)."""
-    def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(path)
-    return write
+def read_batches(spark: SparkSession, path: str, shape: StructType) -> DataFrame:
+    """What ``_write_batch`` has written, with ``batch_id``; no rows if all batches were empty."""
+    return spark.read.schema(StructType([*shape.fields, StructField("batch_id", IntegerType())])).parquet(path)
+
+
+def latest_result(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete result that a streaming aggregate has written to ``path``."""
+    results = spark.read.parquet(path)
+    return results.where(F.col("batch_id") == results.agg(F.max("batch_id")).first()[0]).drop("batch_id")
 
 
 # ---- purchases ---------------------------------------------------------------------------
@@ -97,48 +102,49 @@ def tier_counts(purchases: DataFrame) -> DataFrame:
 
 def start_aggregate(aggregate: DataFrame, table: str, checkpoint: str,
                     trigger: dict | None = None) -> StreamingQuery:
-    """Keep ``table`` equal to the current result of a streaming aggregate.
+    """Keep the current result of a streaming aggregate in ``table`` (see ``latest_result``).
 
     The aggregate's state is keyed by its groups (days and categories, tiers),
-    which grow with time, not with the data; each trigger rewrites the small
-    result table, so a replayed batch writes the same table again.
+    which grow with time, not with the data. Each trigger writes the small result
+    beside the earlier ones, so readers always find a whole one, and a replayed
+    batch writes its own again.
     """
-    writer = aggregate.writeStream.outputMode("complete").foreachBatch(_replace(table))
+    writer = aggregate.writeStream.outputMode("complete").foreachBatch(
+        lambda result, batch_id: _write_batch(result, table, batch_id))
     return _start(writer, checkpoint, trigger)
 
 
 # ---- uploads -----------------------------------------------------------------------------
 
-def parsed_upload_stream(lines: DataFrame, max_delay: str = "1 day") -> DataFrame:
-    """Data lines joined to their own upload's header as both arrive, then typed.
+def start_upload_ingest(lines: DataFrame, home: str, trigger: dict | None = None) -> StreamingQuery:
+    """Land parsed upload rows in ``home``/table and set rejected lines aside in ``home``/rejects.
 
-    All lines of an upload share its ``uploaded_at``, so the join waits at
-    most ``max_delay`` of upload time for a header or its lines, and drops the
-    join state of older uploads.
+    Lines and headers may arrive in any order and any time apart. Each batch
+    stores its headers, matches its lines with all headers so far, and keeps
+    lines without one waiting; waiting lines are matched with the headers that
+    later batches bring. Everything a batch writes is in its own partition, so
+    a replay after a failure replaces it.
     """
-    timed = lines.withWatermark("uploaded_at", max_delay)
-    head = uploads.headers(timed).withColumnRenamed("upload_id", "_hid") \
-        .withColumnRenamed("uploaded_at", "_hat")
-    data = uploads.data_lines(timed)
-    joined = data.join(head, (F.col("upload_id") == F.col("_hid"))
-                       & (F.col("_hat") >= F.col("uploaded_at"))
-                       & (F.col("_hat") <= F.col("uploaded_at")))
-    return uploads.parse_with_headers(joined)
-
-
-def start_upload_ingest(lines: DataFrame, table: str, rejects: str, checkpoint: str,
-                        trigger: dict | None = None, max_delay: str = "1 day") -> StreamingQuery:
-    """Land parsed upload rows in ``table`` and set rejected lines aside in ``rejects``."""
-    parsed = parsed_upload_stream(lines, max_delay)
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        _write_batch(batch.where(F.col("reason").isNull()).drop("reason"), table, batch_id)
-        _write_batch(batch.where(F.col("reason").isNotNull())
-                     .select("upload_id", "line_no", "reason"), rejects, batch_id)
+        spark = batch.sparkSession
+        batch = batch.persist()
+        headers = uploads.headers(batch)
+        _write_batch(headers, f"{home}/headers", batch_id)
+        stored = read_batches(spark, f"{home}/headers", headers.schema).where(F.col("batch_id") <= batch_id)
+        known = stored.drop("batch_id", "uploaded_at")
+        fresh = stored.where(F.col("batch_id") == batch_id).drop("batch_id", "uploaded_at")
+        data = batch.where(F.col("line_no") > 1)
+        _write_batch(data.join(known, "upload_id", "left_anti"), f"{home}/waiting", batch_id)
+        waiting = (read_batches(spark, f"{home}/waiting", batch.schema)
+                   .where(F.col("batch_id") < batch_id).drop("batch_id"))
+        parsed = uploads.parse_known(data, known).unionByName(uploads.parse_known(waiting, fresh)).persist()
+        _write_batch(parsed.where(F.col("reason").isNull()).drop("reason"), f"{home}/table", batch_id)
+        _write_batch(parsed.where(F.col("reason").isNotNull()).select("upload_id", "line_no", "reason"),
+                     f"{home}/rejects", batch_id)
+        parsed.unpersist()
         batch.unpersist()
 
-    return _start(parsed.writeStream.outputMode("append").foreachBatch(write), checkpoint, trigger)
+    return _start(lines.writeStream.foreachBatch(write), f"{home}/checkpoint", trigger)
 
 
 # ---- change feed -------------------------------------------------------------------------
