@@ -27,7 +27,7 @@ from tillsight.llm.words import array_slices
 SPACE = "▁"
 BYTE_COST = 1e6
 #: Words whose ids a task remembers; beyond that it starts afresh.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 500_000
 
 _NORMAL, _BYTE, _USER = 1, 6, 4
 _MERGES = 2

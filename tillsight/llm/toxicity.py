@@ -34,7 +34,7 @@ THRESHOLD = 0.7
 GAPS = [(1, 2, 1.0), (1, 3, 0.5), (2, 3, 0.5), (1, 4, 0.25), (2, 4, 0.25), (3, 4, 0.25)]
 SLOTS = 1 << 20
 LONGEST_WORD = 32
-SLICE = 2 << 20
+SLICE = 1 << 20
 
 _IS_LETTER = np.array([chr(c).isalpha() for c in range(0x3000)])
 
