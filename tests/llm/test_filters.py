@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from tillsight.llm import benchmark_leaks, quality, site_lines, toxicity, url_rules
 
 WORDS = "the river runs past old mills and quiet fields where people work until evening comes slowly down".split()
@@ -74,6 +75,18 @@ def test_boilerplate_matches_a_plain_count(spark):
     assert sorted((tuple(r) for r in got.collect()), key=key) == sorted(((r[0], r[1], clean(r), r[3]) for r in rows), key=key)
 
 
+def test_a_text_that_fills_a_third_of_a_source_survives_once(spark, scratch_dir):
+    rng = random.Random(6)
+    much = "\n".join(prose(rng, 20) for _ in range(4))
+    rows = [(i, "a", much if i % 3 == 0 else "Menu\n" + prose(rng)) for i in range(150)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    for number, (_, stage) in enumerate(corpus_pipeline.STAGES[:3]):
+        docs.write.parquet(f"{scratch_dir}/{number}")
+        docs = stage(spark, spark.read.parquet(f"{scratch_dir}/{number}"), scratch_dir)
+    got = {r.doc_id: r.text for r in docs.collect()}
+    assert got == {0: much} | {i: t.removeprefix("Menu\n") for i, _, t in rows if i % 3}
+
+
 def test_url_rules_match_a_check_of_every_rule(spark):
     rng = random.Random(4)
     hosts = ["net", "example.net", "a.example.net", "badexample.net", "b.a.example.net", "org", ""]
