@@ -71,6 +71,18 @@ def test_passages_inside_paragraphs_are_found_and_cut(spark):
     assert passages.repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_passages_hold_only_words_of_an_earlier_document(spark):
+    rng = random.Random(5)
+    phrases = [words(rng, 14) for _ in range(6)]
+    texts = [" ".join(words(rng, 20) + p + words(rng, 20)) for p in phrases]
+    texts.append(" ".join(w for p in phrases for w in p + words(rng, 3)))  # known phrases, new words between them
+    lines = [" ".join(words(rng, n)) for n in (9, 1, 12, 2, 11)]
+    texts += ["\n".join([" ".join(words(rng, 8)), *lines, " ".join(words(rng, 8))]) for _ in range(2)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = passages.repeated_passages(docs).collect()
+    assert [(r.doc_id, r.first_id, r.words, texts[8][r.start:r.end]) for r in got] == [(8, 7, 35, "\n".join(lines))]
+
+
 def test_nearest_neighbours_reach_the_recall_of_a_full_search(spark):
     rng = np.random.default_rng(4)
     x = rng.standard_normal((700, 16)) * rng.uniform(0.5, 2, (700, 1))

@@ -1,9 +1,10 @@
-"""Passages that repeat across documents, found by hashing short units of text.
+"""Passages that repeat across documents, found by hashing stretches of text.
 
-Every line is a unit. Long lines are cut further, at words whose hash is the
-smallest nearby: the same words are cut at the same places wherever they stand,
-so a passage is found inside a longer paragraph too. Equal units are grouped
-over the whole corpus, and runs of repeated units in a document are passages.
+Texts are cut at line ends and at words whose hash is the smallest nearby: the
+same words are cut at the same places wherever they stand, so a passage is found
+inside a longer paragraph too. A stretch runs from one cut to another and is just
+long enough to count as a passage. Equal stretches are grouped over the whole
+corpus, and overlapping repeated stretches of a document are one passage.
 """
 
 from __future__ import annotations
@@ -22,13 +23,13 @@ from tillsight.llm.words import Words, mix, text_bytes, text_slices
 MIN_WORDS = 25
 #: A cut needs the smallest hash among this many words on either side.
 REACH = 3
-#: Units shorter than this are common phrases; they count as part of a passage only between longer ones.
-MIN_UNIT_WORDS = 3
-MAX_GAP = 8
+#: Base of the rolling hash, and its inverse modulo 2 ** 64.
+_BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 1 << 64)
 
 
 def _cuts(words: Words, newlines: np.ndarray) -> np.ndarray:
-    """Whether a unit ends after each word."""
+    """Whether there is a cut after each word."""
     n = len(words.hash)
     pair = words.hash.copy()
     pair[1:] += words.hash[:-1] * np.uint64(3)
@@ -43,21 +44,42 @@ def _cuts(words: Words, newlines: np.ndarray) -> np.ndarray:
     return ends
 
 
-def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _powers(base: int, n: int) -> np.ndarray:
+    """``base`` to the power of 0 to ``n``, modulo 2 ** 64."""
+    return np.cumprod(np.append(np.uint64(1), np.full(n, base, np.uint64)))
+
+
+def _stretches(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for batch in text_slices(whole):
             words = Words.of(batch["text"])
             if len(words.hash):
-                yield _unit_rows(batch, words)
+                yield _stretch_rows(batch, words, min_words)
 
 
-def _unit_rows(batch: pa.RecordBatch, words: Words) -> pa.RecordBatch:
+def _spans(begins: np.ndarray, ends: np.ndarray, owner: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """First and last unit of the shortest stretches of ``min_words`` from each unit on, and up to each unit.
+
+    Both are needed to cover a repeated passage from its first cut to its last.
+    """
+    unit = np.arange(len(begins))
+    last = np.searchsorted(ends, begins + min_words - 1)
+    first = np.searchsorted(begins, ends - min_words + 1, side="right") - 1
+    onward = owner[np.minimum(last, len(unit) - 1)] == owner
+    onward &= last < len(unit)
+    back = (first >= 0) & (owner[first] == owner) & (last[first] != unit)
+    return np.append(unit[onward], first[back]), np.append(last[onward], unit[back])
+
+
+def _stretch_rows(batch: pa.RecordBatch, words: Words, min_words: int) -> pa.RecordBatch:
     data, offsets = text_bytes(pc.utf8_lower(batch["text"]))  # as the words were read; letters keep their places
+    n = len(words.hash)
     ends = np.flatnonzero(_cuts(words, np.cumsum(data == 10)[words.start]))
     begins = np.append(0, ends[:-1] + 1)
-    size = ends - begins + 1
-    place = np.arange(len(words.hash)) - np.repeat(begins, size)
-    digest = mix(np.add.reduceat(mix(words.hash + place.astype(np.uint64)), begins))
+    first, last = _spans(begins, ends, words.text[begins], min_words)
+    begins, ends = begins[first], ends[last]
+    total = np.append(np.uint64(0), np.cumsum(words.hash * _powers(_BASE, n - 1)))
+    digest = mix((total[ends + 1] - total[begins]) * _powers(_INVERSE, n - 1)[begins])
     chars = np.append(0, np.cumsum((data & 0xC0) != 0x80))
     # The last byte of a word: the last that is no white space before the next word.
     solid = np.maximum.accumulate(np.where(data > 32, np.arange(1, len(data) + 1), 0))
@@ -65,11 +87,11 @@ def _unit_rows(batch: pa.RecordBatch, words: Words) -> pa.RecordBatch:
     owner = words.text[begins]
     base = chars[offsets[owner]]
     first_word = np.searchsorted(words.text, np.arange(words.n_texts))[owner]
-    keep = size >= MIN_UNIT_WORDS
     return pa.RecordBatch.from_arrays(
-        [batch["id"].take(pa.array(owner[keep])), pa.array(digest[keep].view(np.int64)),
-         *(pa.array(x[keep].astype(np.int32)) for x in (
-             begins - first_word, size, chars[words.start[begins]] - base, chars[solid[next_start[ends] - 1]] - base))],
+        [batch["id"].take(pa.array(owner)), pa.array(digest.view(np.int64)),
+         *(pa.array(x.astype(np.int32)) for x in (
+             begins - first_word, ends - begins + 1, chars[words.start[begins]] - base,
+             chars[solid[next_start[ends] - 1]] - base))],
         names=["id", "digest", "word", "words", "start", "end"])
 
 
@@ -77,10 +99,12 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                       min_words: int = MIN_WORDS) -> DataFrame:
     """Every passage that an earlier document or place holds already: ``id_col``, ``start``, ``end``, ``words``, ``first_id``.
 
-    The earliest occurrence, by id and then position, is the one to keep and is
+    Each word of a passage is part of at least ``min_words`` successive words that
+    stand just so in one earlier document; where such stretches overlap, they are
+    listed as one passage, even if they come from several documents. The earliest occurrence, by id and then position, is the one to keep and is
     not listed. ``start`` and ``end`` are character offsets in the text as it
-    is, ``words`` the passage's length, ``first_id`` a document that has it
-    first. Case and spacing make no difference. Of a passage inside a paragraph
+    is, ``words`` the passage's length, ``first_id`` the first document that has
+    its beginning. Case and spacing make no difference. Of a passage inside a paragraph
     up to about six words at either edge are not counted, so ``min_words`` of 25
     finds all passages of 50 words or more, while shared phrases, titles and
     licence lines stay.
@@ -92,21 +116,20 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     shape = StructType().add("id", texts.schema["id"].dataType).add("digest", LongType())
     for name in ("word", "words", "start", "end"):
         shape = shape.add(name, IntegerType())
-    units = texts.mapInArrow(_units, shape)
+    stretches = texts.mapInArrow(lambda batches: _stretches(batches, min_words), shape)
     place = F.struct(F.col("id").isNull().alias("nameless"), "id", "word")
-    firsts = (units.groupBy("digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
+    firsts = (stretches.groupBy("digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
               .where("n > 1").select("digest", "first"))
-    repeats = (units.join(firsts, "digest").where(~place.eqNullSafe(F.col("first")))
+    repeats = (stretches.join(firsts, "digest").where(~place.eqNullSafe(F.col("first")))
                .select("id", "word", "words", "start", "end", F.col("first.id").alias("first_id")))
     in_text = Window.partitionBy("id").orderBy("word", "start")
-    gap = F.col("word") - F.lag(F.col("word") + F.col("words")).over(in_text)
-    runs = (repeats.withColumn("opens", F.when(gap <= MAX_GAP, 0).otherwise(1))
+    covered = F.max(F.col("word") + F.col("words")).over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    runs = (repeats.withColumn("opens", F.when(F.col("word") < covered, 0).otherwise(1))
             .withColumn("run", F.sum("opens").over(in_text)))
     return (runs.groupBy("id", "run")
             .agg(F.min("start").alias("start"), F.max("end").alias("end"),
                  (F.max(F.col("word") + F.col("words")) - F.min("word")).alias("words"),
                  F.min_by("first_id", "word").alias("first_id"))
-            .where(F.col("words") >= min_words)
             .select(F.col("id").alias(id_col), "start", "end", "words", "first_id"))
 
 
