@@ -104,3 +104,17 @@ def test_nearest_neighbours_reach_the_recall_of_a_full_search(spark):
     assert neighbours.nearest(table.limit(0), F.col("vec_id") % 20 == 0).count() == 0
     few = neighbours.nearest(table.where("vec_id < 4"), F.col("vec_id") == 0).collect()
     assert {r.vec_id for r in few} == {1, 2, 3}
+
+
+def test_neighbour_graph_is_refined_until_it_settles(spark, monkeypatch):
+    # A poor start, as on a table far larger than the blocks that are compared first.
+    monkeypatch.setattr(neighbours, "PLANE_ROUNDS", 2)
+    monkeypatch.setattr(neighbours, "PLANE_BLOCK", 6)
+    x = np.random.default_rng(6).standard_normal((3000, 8))
+    x = (x / np.linalg.norm(x, axis=1, keepdims=True)).astype(np.float16)
+    nodes = spark.createDataFrame([(i, v.tobytes()) for i, v in enumerate(x)], "node long, vector binary")
+    score = x.astype(np.float32) @ x.astype(np.float32).T
+    np.fill_diagonal(score, -np.inf)
+    best = np.argsort(-score, axis=1)[:, :10]
+    hits = sum(len(set(best[r.node]) & set(r.ids)) for r in neighbours.neighbour_graph(nodes).collect())
+    assert hits >= 0.95 * best.size

@@ -1,8 +1,9 @@
 """Approximate nearest neighbours by inner product: a neighbour graph and a greedy search over it.
 
 The graph is built by NN-descent. Vectors that random planes put close together
-start as neighbours; then, again and again, all vectors that share a neighbour
-are compared with each other, and each keeps its best. A search walks from a
+start as neighbours; then all vectors that share a neighbour are compared with
+each other, and each keeps its best, again and again until hardly any neighbour
+is new. A search walks from a
 vector to those that count it as a neighbour, always on from the best found.
 
 Equal vectors are one node, so a vector that is repeated any number of times
@@ -20,7 +21,9 @@ from pyspark.sql import functions as F
 
 DEGREE = 24
 PLANE_ROUNDS, PLANE_BLOCK = 10, 512
-DESCENT_ROUNDS, DESCENT_BLOCK = 3, 128
+DESCENT_BLOCK = 128
+#: The descent ends when a round replaces no more than this share of all neighbours.
+SETTLED = 0.01
 #: Candidates a search keeps, and how many of them it follows per step.
 BEAM, STEP = 320, 64
 MAX_STEPS = 12
@@ -112,7 +115,7 @@ def _sorted_blocks(rows: DataFrame, *within: str) -> DataFrame:
     return rows.repartition("key").sortWithinPartitions("key", *within)
 
 
-def neighbour_graph(nodes: DataFrame, degree: int = DEGREE, rounds: int = DESCENT_ROUNDS) -> DataFrame:
+def neighbour_graph(nodes: DataFrame, degree: int = DEGREE, settled: float = SETTLED) -> DataFrame:
     """``node``, ``ids`` and ``scores``: the ``degree`` nearest found for each row of ``nodes`` (``node``, ``vector``)."""
     @F.arrow_udf("array<long>")
     def places(vectors: pa.Array) -> pa.Array:
@@ -126,13 +129,22 @@ def neighbour_graph(nodes: DataFrame, degree: int = DEGREE, rounds: int = DESCEN
     ordered = (spread.repartitionByRange("round", "place", "node").sortWithinPartitions("round", "place", "node")
                .select(F.col("round").cast("long").alias("key"), "node", "vector"))
     graph = _merged(ordered.mapInArrow(_compare_blocks(PLANE_BLOCK, degree), _LIST), degree).checkpoint()
-    for _ in range(rounds):
+    changed = 1.0
+    while changed > settled:
         sharing = _sorted_blocks(_listed_by(graph, nodes), "node")
         better = sharing.mapInArrow(_compare_blocks(DESCENT_BLOCK, degree // 2), _LIST)
-        graph = _merged(graph.union(better), degree).checkpoint()
+        before, graph = graph, _merged(graph.union(better), degree).checkpoint()
+        changed = _new_share(before, graph)
     return graph
 
 
+def _new_share(before: DataFrame, after: DataFrame) -> float:
+    """The share of all neighbours in ``after`` that ``before`` does not list for the same node."""
+    old = before.select("node", F.col("ids").alias("old"))
+    new = F.size(F.array_except("ids", F.coalesce("old", F.array().cast("array<long>"))))
+    return after.join(old, "node", "left").agg(F.sum(new) / F.sum(F.size("ids"))).first()[0] or 0.0
+
+
 def _listed_by(graph: DataFrame, nodes: DataFrame) -> DataFrame:
     """For each node (``key``) those that list it as a neighbour, with their vectors."""
     return graph.join(nodes, "node").select(F.explode("ids").alias("key"), "node", "vector")
