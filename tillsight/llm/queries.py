@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.llm import (benchmark_leaks, near_duplicates, neighbours, packing, passages, pieces, quality,
-                            site_lines, toxicity, url_rules)
+from tillsight.llm import (alignment, benchmark_leaks, near_duplicates, neighbours, packing, passages, pieces, quality,
+                            sim_hash, site_lines, toxicity, url_rules)
 from tillsight.llm.workers import let_workers_import
 
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"),
@@ -85,3 +85,19 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors found for every twentieth id, among all others."""
     return neighbours.nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def similar_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """The SimHash fingerprint of every document, and the group of documents within three bits of each other."""
+    return sim_hash.near_duplicates_by_bits(table(spark, folder, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary overlap in every document.
+
+    ``groups_sha256`` is the hash of the written token groups, empty for documents without tokens.
+    """
+    aligned = alignment.align_tokens(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                                     tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return alignment.weigh_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
