@@ -29,6 +29,8 @@ from tillsight.llm.words import text_slices
 
 #: Characters of remembered words, after which a task starts afresh.
 REMEMBERED_CHARS = 4_000_000
+#: Bytes of text whose tokens are in memory at once; each takes about 100 times as much.
+SLICE_BYTES = 1 << 18
 
 #: How byte-level vocabularies split text into words before merging.
 BYTE_LEVEL_WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -130,7 +132,7 @@ def _aligned(batches: Iterator[pa.RecordBatch], vocabulary: bytes, model: bytes)
     names = [[np.array([f"{i}{mark}" for i in range(len(side.tokens))], object) for mark in marks]
              for side, marks in zip(sides, ((",", "|"), (",", ";", "")))]
     for whole in batches:
-        for batch in text_slices(whole):
+        for batch in text_slices(whole, max_bytes=SLICE_BYTES):
             texts = [" " + t if t else "" for t in batch["text"].to_pylist()]
             coded = [side.encode(texts) for side in sides]
             fits = coded[0][2] & coded[1][2]
