@@ -44,9 +44,7 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
     stats_exprs = []
     for i, c in enumerate(columns):
         v = F.col(c)
-        stats_exprs += [F.count(v).alias(f"n{i}"), F.min(v).alias(f"lo{i}"),
-                        F.max(v).alias(f"hi{i}"),
-                        F.approx_count_distinct(v, 0.05).alias(f"d{i}")]
+        stats_exprs += [F.count(v).alias(f"n{i}"), F.approx_count_distinct(v, 0.05).alias(f"d{i}")]
     stats = df.agg(*stats_exprs).first()
     out: dict[str, list[float | None]] = {}
     small = [c for i, c in enumerate(columns)
@@ -55,77 +53,92 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
         row = df.agg(*[F.percentile(F.col(c), probs).alias(c) for c in small]).first()
         for c in small:
             out[c] = [float(x) for x in row[c]]
+    wide = {}
     for i, c in enumerate(columns):
         n = stats[f"n{i}"]
         if not n:
             out[c] = [None] * len(probs)
         elif c not in out:
-            ranks = set()
-            for p in probs:
-                ranks |= {math.floor(p * (n - 1)), math.ceil(p * (n - 1))}
-            integral = isinstance(df.schema[c].dataType, T.IntegralType)
-            values = order_statistics(df, c, sorted(ranks), stats[f"lo{i}"],
-                                      stats[f"hi{i}"], integral, buckets)
-            out[c] = [interpolate(values[math.floor(p * (n - 1))],
-                                  values[math.ceil(p * (n - 1))], p * (n - 1))
-                      for p in probs]
+            wide[c] = {r for p in probs for r in (math.floor(p * (n - 1)), math.ceil(p * (n - 1)))}
+    values = order_statistics(df, wide, buckets)
+    for i, c in enumerate(columns):
+        if c in wide:
+            places = [p * (stats[f"n{i}"] - 1) for p in probs]
+            out[c] = [interpolate(values[c][math.floor(x)], values[c][math.ceil(x)], x) for x in places]
     return out
 
 
-def order_statistics(df: DataFrame, column: str, ranks: list[int], vmin, vmax,
-                     integral: bool, buckets: int = BUCKETS,
-                     collect_limit: int = 10_000) -> dict[int, float]:
-    """The values at the given 0-based ranks of the non-null values of ``column``."""
-    v = F.col(column)
-    pending = {r: (vmin, vmax, 0) for r in ranks}
-    found: dict[int, float] = {}
+def order_statistics(df: DataFrame, ranks: dict[str, set[int]], buckets: int = BUCKETS) -> dict[str, dict[int, float]]:
+    """The values at the wanted 0-based ranks of the non-null values of each column.
+
+    All columns are narrowed in the same passes: a pass counts the values of every open
+    interval in up to ``buckets`` steps and keeps the step that holds the rank, until
+    it has a single value. The driver only sees one row per step.
+    """
+    ends = df.agg(*[f(F.col(f"`{c}`")).alias(f"{name}{i}") for i, c in enumerate(ranks)
+                    for name, f in (("min", F.min), ("max", F.max))]).first() if ranks else {}
+    pending = {(c, r): (ends[f"min{i}"], ends[f"max{i}"], 0) for i, (c, wanted) in enumerate(ranks.items()) for r in wanted}
+    found: dict[str, dict[int, float]] = {c: {} for c in ranks}
     while pending:
-        intervals = sorted({(lo, hi) for lo, hi, _ in pending.values()})
-        tagged = []
-        for i, (lo, hi) in enumerate(intervals):
-            if integral:
-                width = max(1, -(-(int(hi) - int(lo) + 1) // buckets))
-                bucket = F.call_function("div", v.cast("decimal(38,0)") - F.lit(int(lo)),
-                                         F.lit(width))
-            else:
-                width = (float(hi) - float(lo)) / buckets
-                raw = (F.floor((v - F.lit(float(lo))) / F.lit(width)) if width > 0
-                       else F.lit(0))
-                bucket = F.least(F.greatest(raw.cast("bigint"), F.lit(0)), F.lit(buckets - 1))
-            tagged.append(F.when((v >= F.lit(lo)) & (v <= F.lit(hi)),
-                                 F.struct(F.lit(i).alias("i"), bucket.cast("bigint").alias("b"))))
-        rows = (df.where(v.isNotNull())
-                .select(F.explode(F.filter(F.array(*tagged), lambda t: t.isNotNull())).alias("t"), v)
-                .groupBy("t.i", "t.b")
-                .agg(F.count(F.lit(1)).alias("n"), F.min(v).alias("lo"), F.max(v).alias("hi"))
-                .collect())
-        per_interval: dict[int, list] = {}
-        for r in rows:
-            per_interval.setdefault(r["i"], []).append(r)
-        for rank, (lo, hi, below) in list(pending.items()):
-            cells = sorted(per_interval[intervals.index((lo, hi))], key=lambda r: r["b"])
-            acc = below
-            for cell in cells:
-                if acc + cell["n"] > rank:
+        intervals = sorted({(c, lo, hi) for (c, _), (lo, hi, _) in pending.items()})
+        steps = F.filter(F.array(*[_step(df, i, *interval, buckets) for i, interval in enumerate(intervals)]),
+                         lambda t: t.isNotNull())
+        cells: dict[int, list] = {}
+        for r in (df.select(F.explode(steps).alias("t")).groupBy("t.i", "t.b")
+                  .agg(F.count(F.lit(1)).alias("n"), F.min("t.whole"), F.max("t.whole"), F.min("t.real"), F.max("t.real"))
+                  .orderBy("i", "b").collect()):
+            lo, hi = (r[3], r[4]) if r[3] is not None else (r[5], r[6])
+            cells.setdefault(r["i"], []).append((r["n"], lo, hi))
+        for (c, rank), (lo, hi, below) in list(pending.items()):
+            for n, first, last in cells[intervals.index((c, lo, hi))]:
+                if below + n > rank:
                     break
-                acc += cell["n"]
-            if cell["lo"] == cell["hi"]:
-                found[rank] = cell["lo"]
-                del pending[rank]
-            elif cell["n"] <= collect_limit:
-                counts = (df.where((v >= F.lit(cell["lo"])) & (v <= F.lit(cell["hi"])))
-                          .groupBy(v.alias("x")).count().orderBy("x").collect())
-                for c in counts:
-                    if acc + c["count"] > rank:
-                        found[rank] = c["x"]
-                        break
-                    acc += c["count"]
-                del pending[rank]
+                below += n
+            if first == last:
+                found[c][rank] = first
+                del pending[c, rank]
             else:
-                pending[rank] = (cell["lo"], cell["hi"], acc)
+                pending[c, rank] = (first, last, below)
     return found
 
 
+def _step(df: DataFrame, i: int, column: str, lo, hi, buckets: int):
+    """Which step of the interval ``lo`` to ``hi`` holds a row's value, null if none does."""
+    v = F.col(f"`{column}`")
+    if isinstance(df.schema[column].dataType, T.IntegralType):
+        width = max(1, -(-(hi - lo + 1) // buckets))
+        step = F.call_function("div", v.cast("decimal(38,0)") - F.lit(lo), F.lit(width)).cast("bigint")
+        values = (v.cast("bigint").alias("whole"), F.lit(None).cast("double").alias("real"))
+    else:
+        v, width = v.cast("double"), (float(hi) - float(lo)) / buckets
+        step = F.floor((v - F.lit(float(lo))) / F.lit(width)).cast("bigint") if width > 0 else F.lit(0).cast("bigint")
+        step = F.when(v >= F.lit(float(hi)), F.lit(buckets).cast("bigint")).otherwise(step)
+        values = (F.lit(None).cast("bigint").alias("whole"), v.alias("real"))
+    return F.when((v >= F.lit(lo)) & (v <= F.lit(hi)), F.struct(F.lit(i).alias("i"), step.alias("b"), *values))
+
+
+def group_quantiles(df: DataFrame, value: str, by: list[str], probs: list[float], out: str = "quantiles") -> DataFrame:
+    """Exact quantiles of ``value`` per group, interpolated as by :func:`exact_quantiles`.
+
+    Returns the group columns and an array with one value per probability. Nulls
+    in ``value`` are left out; groups without values are absent. A group costs as many rows as it
+    has different values, however many rows it holds.
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy(*by, F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    group = Window.partitionBy(*by)
+    upto = F.sum("_c").over(group.orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = counts.select("*", upto.alias("_upto"), F.sum("_c").over(group).alias("_n"))
+    at = [F.lit(p) * (F.col("_n") - 1) for p in probs]
+    value_at = lambda rank: F.min(F.when(F.col("_upto") > rank, F.col("_v")))
+    both = ranked.groupBy(*by).agg(F.first("_n").alias("_n"), *[
+        value_at(side(x)).alias(f"_{name}{i}") for i, x in enumerate(at) for name, side in (("lo", F.floor), ("hi", F.ceil))])
+
+    def between(i: int, x):
+        lo, hi = F.col(f"_lo{i}").cast("double"), F.col(f"_hi{i}").cast("double")
+        return F.when((F.floor(x) == F.ceil(x)) | (lo == hi), lo).otherwise((F.ceil(x) - x) * lo + (x - F.floor(x)) * hi)
+    return both.select(*by, F.array(*[between(i, x) for i, x in enumerate(at)]).alias(out))
+
+
 def group_median(df: DataFrame, value: str, by: list[str] | str,
                  out: str = "median") -> DataFrame:
     """Exact median of ``value`` per group: the mean of the two middle values for even counts.

@@ -89,8 +89,8 @@ def arrival_delay_by_shipping(purchases: DataFrame, rank_error: float = 0.001) -
 
 def previous_in_key(df: DataFrame, key: str, ts: str, tiebreak: str, out: str,
                     hot_rows: int = HOT_ROWS, sizes_from: DataFrame | None = None,
-                    max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Add ``out``: the ``ts`` of the row before each row of the same ``key``.
+                    max_broadcast_rows: int = MAX_BROADCAST_ROWS, value: str | None = None) -> DataFrame:
+    """Add ``out``: the ``ts`` (or ``value``) of the row before each row of the same ``key``.
 
     Rows are ordered by ``ts``, then ``tiebreak``; the first row of a key gets
     null. ``key`` must not be null. A window per key alone would sort a key that
@@ -105,6 +105,7 @@ def previous_in_key(df: DataFrame, key: str, ts: str, tiebreak: str, out: str,
     is a plain window per key; with more than ``max_broadcast_rows`` hot keys
     their slice widths are joined by a shuffle join instead of a broadcast.
     """
+    value = value or ts
     micros = F.unix_micros(F.col(ts))
     measured = df if sizes_from is None else sizes_from
     stats = measured.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.min(micros).alias("_lo"),
@@ -114,16 +115,16 @@ def previous_in_key(df: DataFrame, key: str, ts: str, tiebreak: str, out: str,
     found = bounded_rows(hot, max_broadcast_rows)
     if found == []:
         per_key = Window.partitionBy(key).orderBy(F.col(ts), F.col(tiebreak))
-        return df.withColumn(out, F.lag(ts).over(per_key))
+        return df.withColumn(out, F.lag(value).over(per_key))
     hot = hot if found is None else F.broadcast(df.sparkSession.createDataFrame(found, hot.schema))
     slice_of = F.floor((micros - F.col("_lo")) / F.col("_w"))
     sliced = df.join(hot, key, "left").withColumn(
         "_slice", F.coalesce(slice_of, F.lit(0)).cast("bigint"))
     in_slice = Window.partitionBy(key, "_slice").orderBy(F.col(ts), F.col(tiebreak))
-    ordered = sliced.withColumn(out, F.lag(ts).over(in_slice))
+    ordered = sliced.withColumn(out, F.lag(value).over(in_slice))
     per_key = Window.partitionBy(key).orderBy("_slice")
     bridges = (sliced.where(F.col("_w").isNotNull()).groupBy(key, "_slice")
-               .agg(F.max(ts).alias("_end"))
+               .agg(F.max_by(value, F.struct(ts, tiebreak)).alias("_end"))
                .select(key, "_slice", F.lag("_end").over(per_key).alias("_bridge")))
     return (ordered.join(bridges, [key, "_slice"], "left")
             .withColumn(out, F.coalesce(F.col(out), F.col("_bridge")))
@@ -160,3 +161,29 @@ def repeat_interval_by_tier(purchases: DataFrame, rank_error: float = 0.001,
                     F.col("_q")[0].alias("p50_days"), F.col("_q")[1].alias("p90_days"),
                     "max_days")
             .orderBy(order))
+
+
+def repurchase_survival(purchases: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
+    """How long customers of each tier take to buy again, counting those who have not returned (Kaplan-Meier).
+
+    Every purchase starts a wait, which belongs to its tier and ends with the customer's next
+    purchase; the last one waits up to the latest purchase of all. Per tier and whole number of days with a return:
+    waits of that length or longer, returns after exactly that length, and the estimated share that waits longer.
+    """
+    start = F.struct(labels.feature_tier(F.col("previous_purchases")).alias("tier"), F.unix_micros("purchased_at").alias("at"))
+    known = purchases.where("customer_id is not null")
+    starts = dedupe_purchases(known).select("customer_id", "purchase_id", "purchased_at", start.alias("start"))
+    returns = previous_in_key(starts, "customer_id", "purchased_at", "purchase_id", "before", hot_rows,
+                              sizes_from=known, value="start").where("before is not null")
+    last = starts.groupBy("customer_id").agg(F.max_by("start", F.struct("purchased_at", "purchase_id")).alias("before"))
+    now = F.broadcast(known.agg(F.max(F.unix_micros("purchased_at")).alias("now")))
+    days = lambda end: F.floor((end - F.col("before.at")) / MICROS_PER_DAY).cast("int").alias("wait_days")
+    tier = F.col("before.tier").alias("customer_tier")
+    waits = (returns.select(tier, days(F.unix_micros("purchased_at")), F.lit(1).alias("returned"))
+             .unionByName(last.join(now).select(tier, days(F.col("now")), F.lit(0).alias("returned")))
+             .groupBy("customer_tier", "wait_days").agg(F.count(F.lit(1)).alias("n"), F.sum("returned").alias("n_returned")))
+    by_tier = Window.partitionBy("customer_tier")
+    at_risk = F.sum("n").over(by_tier.orderBy(F.desc("wait_days")))
+    waiting = F.product(1 - F.col("n_returned") / F.col("n_at_risk")).over(by_tier.orderBy("wait_days"))
+    return (waits.withColumn("n_at_risk", at_risk).where("n_returned > 0")
+            .select("customer_tier", "wait_days", "n_at_risk", "n_returned", waiting.alias("share_waiting")))

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions import labels
-from tillsight.operators import (approx, cleaning, customers, dashboard, history, models, profiling, quality,
-                                 reports, trends, views)
-from tillsight.plans.prepare import log_shape, prepare_transactions
+from tillsight.operators import (approx, audit, cleaning, customers, dashboard, forecast, history, models, profiling,
+                                 quality, reports, trends, views)
+from tillsight.plans.prepare import log, log_shape, prepare_transactions, prepare_uploads
 from tillsight.session import work_path
 from tillsight.sources import tables, uploads
 from tillsight.sources.catalog import publish_table
@@ -503,3 +503,57 @@ def revenue_restatement(spark: SparkSession, folder: str) -> DataFrame:
 def saved_view_scatter(spark: SparkSession, folder: str) -> DataFrame:
     """Age against amount for every saved view."""
     return views.view_scatter(transactions(spark, folder), tables.saved_views(spark, folder))
+
+
+def item_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to three active items per customer that buyers of the same items also bought."""
+    return customers.recommend_items(tables.purchases(spark, folder), tables.item_catalog(spark, folder))
+
+
+def customer_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every customer scored from 1 to 5 on how recently, how often and for how much they bought."""
+    return customers.rfm_scores(tables.purchases(spark, folder))
+
+
+def demand_forecast(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Expected weekly purchases per item and state; the errors of the test go to a table of their own."""
+    target = out or work_path(spark, "demand_forecast")
+    forecast.demand_forecast(tables.purchases(spark, folder)).write.mode("overwrite").parquet(f"{target}/weeks")
+    stored = spark.read.parquet(f"{target}/weeks")
+    forecast.forecast_errors(stored).write.mode("overwrite").parquet(f"{target}/errors")
+    log.info("demand forecast: %s", spark.read.parquet(f"{target}/errors").first())
+    return stored.drop("repeated_purchases")
+
+
+def amendment_audit_trail(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """What every change did to its purchase, field by field, kept as a table.
+
+    The trail follows from all changes, so it is written anew: a change sent again adds nothing, and
+    one that arrives late takes its place in the order.
+    """
+    target = out or work_path(spark, "amendment_audit_trail")
+    trail = audit.change_trail(tables.purchases(spark, folder), tables.purchase_amendments(spark, folder))
+    trail.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+def prepare_uploads_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Prepare every uploaded file with its own medians and age edges, store the rows and list files left out."""
+    target = out or work_path(spark, "prepare_uploads")
+    lines = tables.upload_lines(spark, folder)
+    resent = uploads.duplicate_uploads(lines).select("upload_id")
+    rows = uploads.ingest_uploads(lines)[0].join(resent, "upload_id", "left_anti").checkpoint()
+    prepared, left_out = prepare_uploads(rows)
+    prepared.write.mode("overwrite").parquet(f"{target}/rows")
+    left_out.write.mode("overwrite").parquet(f"{target}/left_out")
+    return spark.read.parquet(f"{target}/rows")
+
+
+def repurchase_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """How long customers of each tier take to buy again, counting those who have not returned."""
+    return trends.repurchase_survival(tables.purchases(spark, folder))
+
+
+def subscription_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Subscribers against similar customers without a subscription."""
+    return customers.subscription_effect(tables.purchases(spark, folder))

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from tillsight.functions import labels
 from tillsight.functions.measures import clean_double
+from tillsight.functions.quantiles import group_quantiles
+from tillsight.functions.small import join_small
 from tillsight.operators import cleaning, features
 from tillsight.schema import transaction_columns
 
@@ -37,6 +39,29 @@ def prepare_transactions(raw: DataFrame, time_column: str = "received_at") -> Da
     return tx.select(*transaction_columns(time_column))
 
 
+def prepare_uploads(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Prepare every uploaded file as a data set of its own, and list those that cannot be.
+
+    ``rows`` are parsed purchase rows with their ``upload_id``. The rules are those of
+    :func:`prepare_transactions`, with medians and age edges fitted for all uploads at once. An upload
+    whose ages have equal edges is left out and listed as (upload_id, reason); one without ages gets no bands.
+    """
+    rows = rows.withColumn("rating", clean_double(F.col("rating")))
+    edges = group_quantiles(rows, "age", ["upload_id"], features.QUARTILES, "_edges").checkpoint()
+    fit = F.size(F.array_distinct("_edges")) == len(features.QUARTILES)
+    left_out = edges.where(~fit).select("upload_id", F.concat(
+        F.lit("equal age edges: "), F.array_join(F.col("_edges").cast("array<string>"), ", ")).alias("reason"))
+    tx = join_small(cleaning.impute_group_median(rows, "rating", ["upload_id", "category"]), edges, "upload_id", "left")
+    tx = tx.where(F.col("_edges").isNull() | fit)
+    band = F.when(F.col("age").isNull(), F.lit(None).cast("string"))
+    for i, label in enumerate(labels.AGE_BANDS[:-1]):
+        band = band.when(F.col("age") <= F.col("_edges")[i + 1], label)
+    tx = cleaning.drop_redundant(tx.withColumn("age_group", band.otherwise(labels.AGE_BANDS[-1])), "promo_code_used")
+    tx = features.loyalty_tier(features.frequency_in_days(tx), "previous_purchases", "customer_tier", rule="feature")
+    kept = [c for c in transaction_columns() if c in tx.columns]
+    return tx.select("upload_id", "line_no", *kept), left_out
+
+
 def shape(df: DataFrame) -> tuple[int, int]:
     """Row and column count."""
     return df.count(), len(df.columns)
