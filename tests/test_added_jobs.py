@@ -13,7 +13,7 @@ import pytest
 from tests.conftest import data_dir, duck
 from tests.test_quantiles import brute
 from tillsight.functions import labels
-from tillsight.operators import audit, customers, forecast, trends
+from tillsight.operators import audit, customers, forecast, sequences, trends
 from tillsight.plans import jobs
 from tillsight.schema import PURCHASE_ATTRIBUTES
 from tillsight.session import work_path
@@ -221,3 +221,35 @@ def test_a_planted_subscription_effect_is_found(spark):
     assert found["gap_days"]["subscriber_mean"] == 10 and found["rating"]["difference"] == 0
     nobody = {r["measure"]: r for r in customers.subscription_effect(df.where("subscribed = '是'")).collect()}
     assert nobody["amount_usd"]["n_unmatched"] == 2000 and nobody["amount_usd"]["low"] is None and len(nobody) == 3
+
+
+def follows(timeline: list[tuple], wanted: tuple) -> bool:
+    """Whether the items were bought in this order, each strictly later."""
+    last = None
+    for item in wanted:
+        last = min((at for at, i in timeline if i == item and (last is None or at > last)), default=None)
+        if last is None:
+            return False
+    return True
+
+
+@pytest.mark.parametrize("hot_rows", [500_000, 5])
+def test_sequences_that_many_customers_follow(spark, hot_rows):
+    timelines = defaultdict(list)
+    for r in records("sf0.001", "purchases"):
+        if r["customer_id"] is not None and r["item"] is not None:
+            timelines[r["customer_id"]].append((r["purchased_at"], r["item"].strip(" ")))
+    least, items = 0.04 * len(timelines), {i for t in timelines.values() for _, i in t}
+    counts, level = {}, [()]
+    while level:
+        grown = {(*s, i): sum(follows(t, (*s, i)) for t in timelines.values()) for s in level for i in items}
+        counts |= {s: n for s, n in grown.items() if n >= least}
+        level = [s for s, n in grown.items() if n >= least]
+    expected = {" > ".join(s): (len(s), n, n / len(timelines), n / counts[s[:-1]]) for s, n in counts.items() if len(s) > 1}
+    found = sequences.purchase_sequences(tables.purchases(spark, data_dir("sf0.001")), 0.04, hot_rows).collect()
+    assert expected and {r["sequence"]: tuple(r)[1:] for r in found} == expected
+    assert len(found) == len(expected)
+
+
+def test_no_purchases_have_no_sequences(spark):
+    assert sequences.purchase_sequences(tables.purchases(spark, data_dir("sf0.001")).where("false")).count() == 0

@@ -7,6 +7,7 @@ import os
 from tests.conftest import data_dir, same_rows
 from tillsight.plans import jobs
 from tillsight.sources.catalog import publish_table
+from tillsight.sources.csv import read_csv
 
 
 def test_catalog_table_replaced_not_appended(spark):
@@ -53,3 +54,23 @@ def test_validation_splits_rows(spark, scratch_dir):
     failed_ids = {r[0] for r in quarantined.select("purchase_id").collect()}
     assert not passed_ids & failed_ids
     assert passed_ids | failed_ids == {r[0] for r in raw.select("purchase_id").collect()}
+
+
+def test_published_columns_can_be_renamed(spark):
+    df = spark.createDataFrame([(20,), (None,)], "`消费金额(美元)` bigint")
+    publish_table(df, "sink_renamed", rename={"消费金额(美元)": "amount_usd"})
+    assert same_rows(spark.sql("SELECT amount_usd FROM sink_renamed"), df)
+
+
+def test_a_large_csv_file_is_read_by_many_tasks(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "large.csv")
+    with open(path, "w", encoding="utf-8-sig") as f:
+        f.write("n,text\n" + "".join(f'{i},"line ""{i}"""\n' for i in range(50_000)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        df = read_csv(spark, path, spark.createDataFrame([], "n bigint, text string").schema)
+        assert df.rdd.getNumPartitions() > 5
+        assert {tuple(r) for r in df.collect()} == {(i, f'line "{i}"') for i in range(50_000)}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

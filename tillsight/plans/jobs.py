@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions import labels
 from tillsight.operators import (approx, audit, cleaning, customers, dashboard, forecast, history, models, profiling,
-                                 quality, reports, trends, views)
+                                 quality, reports, sequences, trends, views)
 from tillsight.plans.prepare import log, log_shape, prepare_transactions, prepare_uploads
 from tillsight.session import work_path
 from tillsight.sources import tables, uploads
@@ -393,7 +393,7 @@ def export_transactions_csv(spark: SparkSession, folder: str, out: str | None =
     tx = transactions(spark, folder)
     target = out or work_path(spark, "export_transactions_csv")
     write_csv(tx, target)
-    return read_csv(spark, target, tx.schema, null_tokens=("",), trim_tokens=False)
+    return read_csv(spark, target, tx.schema, null_tokens=("",), trim_tokens=False, multi_line=True)
 
 
 def publish_transactions_table(spark: SparkSession, folder: str,
@@ -557,3 +557,8 @@ def repurchase_survival(spark: SparkSession, folder: str) -> DataFrame:
 def subscription_effect(spark: SparkSession, folder: str) -> DataFrame:
     """Subscribers against similar customers without a subscription."""
     return customers.subscription_effect(tables.purchases(spark, folder))
+
+
+def purchase_sequences(spark: SparkSession, folder: str, min_share: float = 0.01) -> DataFrame:
+    """The orders of items that at least one in a hundred customers follow."""
+    return sequences.purchase_sequences(tables.purchases(spark, folder), min_share)

@@ -32,7 +32,8 @@ def write_csv(df: DataFrame, path: str, bom: bool = True) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             null_tokens=tuple(labels.NULL_TOKENS), trim_tokens: bool = True) -> DataFrame:
+             null_tokens=tuple(labels.NULL_TOKENS), trim_tokens: bool = True,
+             multi_line: bool = False) -> DataFrame:
     """Read CSV files with a header row, matching columns to ``schema`` by name.
 
     All fields are read as text first; a leading byte order mark is dropped from
@@ -40,8 +41,11 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     outer spaces when ``trim_tokens``) becomes null; then each schema column is
     cast by name. Columns the schema does not name pass through as text.
     Without a schema, types are inferred.
+
+    A large file is read by many tasks, which split it at line ends. With
+    ``multi_line`` a quoted field may hold line breaks, and each file is read by one task.
     """
-    reader = (spark.read.option("header", True).options(**_QUOTING).option("multiLine", True)
+    reader = (spark.read.option("header", True).options(**_QUOTING).option("multiLine", multi_line)
               .option("timeZone", "UTC")
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if schema is None:
