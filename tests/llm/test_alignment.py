@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from tillsight.llm import alignment
+from tillsight.llm import alignment, word_coder
 from tillsight.llm.queries import tokenizer_file
 
 # Made-up texts with odd spacing, scripts, marks of both tokenizers and repeated rows.
@@ -82,5 +82,5 @@ def test_words_can_be_forgotten(files, monkeypatch):
     coder = alignment.byte_level_coder(files[0])
     texts = [" one two", " three four five"]
     before = coder.encode(texts)
-    monkeypatch.setattr(alignment, "REMEMBERED_CHARS", 1)
+    monkeypatch.setattr(word_coder, "REMEMBERED_CHARS", 1)
     assert all((x == y).all() for x, y in zip(before, coder.encode(texts)))

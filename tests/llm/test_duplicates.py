@@ -118,3 +118,23 @@ def test_neighbour_graph_is_refined_until_it_settles(spark, monkeypatch):
     best = np.argsort(-score, axis=1)[:, :10]
     hits = sum(len(set(best[r.node]) & set(r.ids)) for r in neighbours.neighbour_graph(nodes).collect())
     assert hits >= 0.95 * best.size
+
+
+def test_texts_that_differ_only_in_repetition_are_linked(spark):
+    rng = random.Random(7)
+    rows = []
+    for i in range(150):
+        base = words(rng, 60)
+        rows += [(2 * i, " ".join(base)), (2 * i + 1, " ".join(base + base[:30] * 20))]
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r.class_id == r.doc_id // 2 * 2 for r in got)
+
+
+def test_one_document_of_each_class_stays_in_whatever_order_rows_are_read(spark):
+    rng = random.Random(8)
+    texts = [" ".join(words(rng, 40)) for _ in range(20)]
+    rows = [(i, texts[i % 20], i) for i in range(60)] + [(0, texts[0], 100), (None, texts[1], 101), (200, None, 102), (200, None, 103)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, key int").orderBy(F.rand())
+    kept = near_duplicates.drop_near_duplicates(docs).collect()
+    assert sorted(r.doc_id for r in kept) == [*range(20), 200, 200]
+    assert len({r.text for r in kept}) == 21  # texts without words are never dropped

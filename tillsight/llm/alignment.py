@@ -10,8 +10,7 @@ text is cut into groups: the smallest runs of tokens that stand for each other.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
-from itertools import chain, islice
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -25,10 +24,9 @@ from tokenizers import Tokenizer
 
 from tillsight.functions.small import broadcast_if_small
 from tillsight.llm.skew import join_keys
+from tillsight.llm.word_coder import WordCoder
 from tillsight.llm.words import text_slices
 
-#: Characters of remembered words, after which a task starts afresh.
-REMEMBERED_CHARS = 4_000_000
 #: Bytes of text whose tokens are in memory at once; each takes about 100 times as much.
 SLICE_BYTES = 1 << 18
 
@@ -38,49 +36,6 @@ BYTE_LEVEL_WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^
 SPACED_WORD = re.compile(r" *[^ ]+| +")
 
 
-class Numbers(dict):
-    """Numbers given to keys in the order they are first looked up."""
-
-    def __missing__(self, key: str) -> int:
-        self[key] = number = len(self)
-        return number
-
-
-class WordCoder:
-    """Token ids of many texts; each different word is encoded once and remembered for a while."""
-
-    def __init__(self, word: re.Pattern, encode: Callable[[list[str]], list[list[int]]], tokens: list[bytes]):
-        self.words, self.encode_words, self.tokens = word.findall, encode, tokens
-        self.size = np.array([len(t) for t in tokens])
-        self.forget()
-
-    def forget(self) -> None:
-        self.number, self.chars = Numbers(), 0
-        self.ids, self.starts, self.exact = np.zeros(0, np.int64), np.zeros(1, np.int64), np.zeros(0, bool)
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All ids in order, the number of ids per text, and whether a text's tokens give back its bytes."""
-        if self.chars > REMEMBERED_CHARS:
-            self.forget()
-        words, before = [self.words(t) for t in texts], len(self.number)
-        n_words = np.fromiter(map(len, words), np.int64, len(words))
-        word = np.fromiter(map(self.number.__getitem__, chain.from_iterable(words)), np.int64, n_words.sum())
-        new = list(islice(reversed(self.number), len(self.number) - before))[::-1]
-        if new:
-            found = self.encode_words(new)
-            self.chars += sum(map(len, new))
-            self.exact = np.append(self.exact, [b"".join([self.tokens[i] for i in ids]) == w.encode()
-                                                for w, ids in zip(new, found)])
-            self.starts = np.append(self.starts, self.starts[-1] + np.cumsum(list(map(len, found))))
-            self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), np.int64))
-        first, count = self.starts[word], self.starts[word + 1] - self.starts[word]
-        ends = np.cumsum(count)
-        ids = self.ids[np.repeat(first - ends + count, count) + np.arange(ends[-1] if len(ends) else 0)]
-        of_text = np.repeat(np.arange(len(texts)), n_words)
-        return (ids, np.bincount(of_text, count, len(texts)).astype(np.int64),
-                np.bincount(of_text, ~self.exact[word], len(texts)) == 0)
-
-
 def byte_level_coder(vocabulary: bytes) -> WordCoder:
     """A byte-level BPE vocabulary in the JSON format of the tokenizers library."""
     tokenizer = Tokenizer.from_buffer(vocabulary)

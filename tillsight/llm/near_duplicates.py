@@ -1,11 +1,12 @@
 """Near-duplicate documents by ProbMinHash signatures, banding and exact verification.
 
-Each text is a set of word shingles weighted by how often they occur. In a
-ProbMinHash signature every shingle sends arrivals of a Poisson process, at a
-rate equal to its weight, to random registers; a register keeps the shingle
-that arrives first. Two texts agree in a register with a probability equal to
-their probability Jaccard similarity, so texts that agree in a whole band of
-registers become candidates. Candidates are then compared exactly.
+Each text is a set of weighted word shingles. In a ProbMinHash signature every
+shingle sends arrivals of a Poisson process, at a rate equal to its weight, to
+random registers; a register keeps the shingle that arrives first. Two texts
+agree in a register with a probability equal to their probability Jaccard
+similarity, so texts that agree in a whole band of registers become candidates.
+Candidates are then compared exactly. Both steps give every different shingle
+the same weight, however often it occurs: then the probability is the share of shingles in common.
 
 Copies never meet pairwise: equal texts are one node, and within a bucket each
 node is first compared with one hub only. What the hubs leave unlinked is
@@ -21,8 +22,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tillsight.functions.small import join_small
 from tillsight.llm.graphs import components
+from tillsight.llm.skew import join_keys
 from tillsight.llm.words import Words, mix, text_slices
 
 SHINGLE_WORDS = 5
@@ -63,12 +67,11 @@ def prob_min_hash(element: np.ndarray, weight: np.ndarray, owner: np.ndarray, n_
     return holder.reshape(n_sets, registers)
 
 
-def weighted_shingles(words: Words, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct shingles per text with weights 1 + ln(occurrences), and their texts."""
+def different_shingles(words: Words, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each shingle once per text, and the texts they are from."""
     shingle, text = words.shingles(k)
-    key, count = np.unique((text.astype(np.uint64) << _SET_BITS) | (shingle >> (np.uint64(64) - _SET_BITS)),
-                           return_counts=True)
-    return key & ((np.uint64(1) << _SET_BITS) - np.uint64(1)), 1 + np.log(count), (key >> _SET_BITS).astype(np.int64)
+    key = np.unique((text.astype(np.uint64) << _SET_BITS) | (shingle >> (np.uint64(64) - _SET_BITS)))
+    return key & ((np.uint64(1) << _SET_BITS) - np.uint64(1)), (key >> _SET_BITS).astype(np.int64)
 
 
 def _sketches(batches: Iterator[pa.RecordBatch], k: int, bands: int, rows: int) -> Iterator[pa.RecordBatch]:
@@ -77,18 +80,18 @@ def _sketches(batches: Iterator[pa.RecordBatch], k: int, bands: int, rows: int)
     for whole in batches:
         for batch in text_slices(whole):
             n = len(batch)
-            element, weight, owner = weighted_shingles(Words.of(batch["text"]), k)
-            signature = prob_min_hash(element, weight, owner, n, bands * rows).reshape(n, bands, rows)
+            element, owner = different_shingles(Words.of(batch["text"]), k)
+            signature = prob_min_hash(element, np.ones(len(element)), owner, n, bands * rows).reshape(n, bands, rows)
             keys = mix((mix(signature) * place).sum(axis=2) + band_seed)
             filled = np.bincount(owner, minlength=n)
             ends = np.append(0, np.cumsum(filled)).astype(np.int32)
             band_ends = np.append(0, np.cumsum(np.where(filled > 0, bands, 0))).astype(np.int32)
             yield pa.RecordBatch.from_arrays([
-                batch["_row"], batch["_digest"],
+                batch["id"], batch["digest"],
                 pa.ListArray.from_arrays(band_ends, pa.array(keys[filled > 0].ravel().view(np.int64))),
                 pa.ListArray.from_arrays(ends, pa.array((element & np.uint64(0xFFFFFFFF)).astype(np.uint32)
                                                         .view(np.int32)))],
-                names=["row", "digest", "bands", "shingles"])
+                names=["id", "digest", "bands", "shingles"])
 
 
 def _verified(pairs: DataFrame, shingles: DataFrame, min_similarity: float) -> DataFrame:
@@ -104,7 +107,7 @@ def _verified(pairs: DataFrame, shingles: DataFrame, min_similarity: float) -> D
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     min_similarity: float = MIN_SIMILARITY, shingle_words: int = SHINGLE_WORDS,
                     bands: int = BANDS, band_rows: int = BAND_ROWS) -> DataFrame:
-    """The duplicate class of every row: ``id_col``, ``class_id``, ``class_size``, ``keep``, ``row``.
+    """The duplicate class of every row: ``id_col``, ``class_id``, ``class_size``, ``keep``, ``digest``.
 
     Two rows are linked when their sets of ``shingle_words``-word shingles
     (lower case, split at white space) have a Jaccard similarity of at least
@@ -114,41 +117,47 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     A text without words, null included, is a class of its own. A text shorter
     than a shingle is one shingle. Null ids count as larger than all others.
-    Other columns are ignored. ``row`` numbers the rows as they are read, so
-    ``docs`` must be a stored table, whose rows come in the same order each time. With the default bands a pair at the limit is
+    Other columns are ignored. ``digest`` is the MD5 of the text, which tells rows with
+    the same id apart. With the default bands a pair at the limit is
     missed once in 10,000 times, and closer pairs less often.
     """
-    nodes = _linked_rows(docs, id_col, text_col, min_similarity, shingle_words, bands, band_rows)
+    nodes = _linked_rows(docs, id_col, text_col, min_similarity, shingle_words, bands, band_rows).checkpoint()
     sizes = nodes.groupBy("class").agg(
         F.min(F.struct(F.col("id").isNull().alias("n"), F.col("id"), F.col("row"))).alias("first"),
-        F.count(F.lit(1)).alias("class_size"))
-    return nodes.join(sizes, "class").select(
+        F.count(F.lit(1)).alias("n"), F.count(F.lit(1)).alias("class_size"))
+    return join_keys(nodes, sizes, "class").select(
         F.col("id").alias(id_col), F.col("first.id").alias("class_id"), "class_size",
-        (F.col("row") == F.col("first.row")).alias("keep"), "row")
+        (F.col("row") == F.col("first.row")).alias("keep"), "digest")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """One document of each class, in the columns of the input (see :func:`near_duplicates`)."""
-    classes = near_duplicates(docs, id_col, text_col, **options)
-    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("page"),
-                       F.monotonically_increasing_id().alias("row"))
-    return (rows.join(classes.where("not keep").select("row"), "row", "left_anti")
-            .select(*[F.col("page")[c].alias(c) for c in docs.columns]))
+    """One document of each class, in the columns of the input (see :func:`near_duplicates`).
+
+    Documents are found again by id and text, so it does not matter how their table is split when it is read.
+    """
+    key = lambda row_id, digest: F.struct(row_id.alias("id"), digest.alias("digest")).alias("key")
+    keys = near_duplicates(docs, id_col, text_col, **options).groupBy(key(F.col(id_col), F.col("digest"))).agg(
+        F.count_if("keep").alias("kept"), F.count(F.lit(1)).alias("n")).where("kept < n").checkpoint()
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("page"), key(docs[id_col], F.md5(docs[text_col])))
+    left = join_small(rows, keys.select("key"), "key", "left_anti")
+    repeated = keys.where("kept > 0").select("key")
+    if not repeated.isEmpty():  # of rows with the same id and text, one stays
+        left = left.unionByName(join_small(rows, repeated, "key", "left_semi").dropDuplicates(["key"]))
+    return left.select(*[F.col("page")[c].alias(c) for c in docs.columns])
 
 
 def _linked_rows(docs, id_col, text_col, min_similarity, k, bands, band_rows) -> DataFrame:
-    """One row per document: id, row and the smallest row number of its class."""
-    text = F.col(text_col)
-    rows = docs.select(F.col(id_col).alias("id"), text.alias("text"),
-                       F.monotonically_increasing_id().alias("_row"))
-    source = rows.select("text", "_row", F.md5("text").alias("_digest"))
-    sketch = source.mapInArrow(
-        lambda batches: _sketches(batches, k, bands, band_rows),
-        "row long, digest string, bands array<long>, shingles array<int>").checkpoint()
+    """One row per document: id, digest, row and the smallest row number of its class."""
+    source = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"), F.md5(docs[text_col]).alias("digest"))
+    kind = T.StructType([source.schema["id"], T.StructField("digest", T.StringType()),
+                         T.StructField("bands", T.ArrayType(T.LongType())), T.StructField("shingles", T.ArrayType(T.IntegerType()))])
+    # Row numbers are stored with the sketches: numbered anew, rows could come in another order.
+    sketch = source.mapInArrow(lambda batches: _sketches(batches, k, bands, band_rows), kind).withColumn(
+        "row", F.monotonically_increasing_id()).checkpoint()
 
     has_words = F.size("bands") > 0
-    first = sketch.where(has_words).groupBy("digest").agg(F.min("row").alias("node"))
-    node_of = sketch.where(has_words).select("row", "digest").join(first, "digest").select("row", "node")
+    first = sketch.where(has_words).groupBy("digest").agg(F.min("row").alias("node"), F.count(F.lit(1)).alias("n"))
+    node_of = join_keys(sketch.where(has_words).select("row", "digest"), first.checkpoint(), "digest").select("row", "node")
     node_of = node_of.checkpoint()
 
     banded = (sketch.select(F.col("row").alias("node"), F.explode("bands").alias("band"))
@@ -169,10 +178,10 @@ def _linked_rows(docs, id_col, text_col, min_similarity, k, bands, band_rows) ->
 
     links = links.union(_links_in_families(components(stars), found, sets, min_similarity)).checkpoint()
     found = components(links)
-    placed = node_of.join(found, "node", "left").select(
-        "row", F.coalesce("component", "node").alias("class"))
-    return (rows.select("id", F.col("_row").alias("row")).join(placed, "row", "left")
-            .select("id", "row", F.coalesce("class", "row").alias("class")))
+    copies = node_of.groupBy("node").agg(F.count(F.lit(1)).alias("n")).join(found, "node", "left").select(
+        "node", "n", F.coalesce("component", "node").alias("class")).checkpoint()
+    placed = join_keys(node_of.select("row", "node"), copies, "node").select("row", "class")
+    return sketch.select("id", "digest", "row").join(placed, "row", "left").withColumn("class", F.coalesce("class", "row"))
 
 
 def _links_in_families(families: DataFrame, found: DataFrame, sets: DataFrame, min_similarity: float) -> DataFrame:

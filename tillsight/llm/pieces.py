@@ -10,7 +10,6 @@ Encoding composes them with a word and takes the path of least total cost.
 
 from __future__ import annotations
 
-import gc
 import re
 from collections.abc import Iterator
 from itertools import chain
@@ -20,14 +19,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from sentencepiece import sentencepiece_model_pb2
 
-from tillsight.llm.words import array_slices
+from tillsight.llm.word_coder import WordCoder
+from tillsight.llm.words import text_slices
 
 SPACE = "▁"
 BYTE_COST = 1e6
-#: Words whose ids a task remembers; beyond that it starts afresh.
-REMEMBERED_WORDS = 500_000
+#: Pairs of pieces of which a task remembers whether they stay apart; beyond that it starts afresh.
+REMEMBERED_BORDERS = 200_000
 
 _NORMAL, _BYTE, _USER = 1, 6, 4
 _MERGES = 2
@@ -54,7 +55,9 @@ class PieceModel:
         self.ids = {p.piece: i for i, p in enumerate(pieces) if p.type in (_NORMAL, _USER)}
         # No piece continues after a space that follows another sign, so words can be encoded one by one.
         inner = any(SPACE in p.lstrip(SPACE) for p in self.ids)
-        self.words = re.compile("(?s).+" if inner else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+        # A line break that no piece contains stands alone as well.
+        alone = "".join(c for c in "\n\r\t" if not any(c in p for p in self.ids))
+        self.words = re.compile("(?s).+" if inner else f"{SPACE}*[^{SPACE}{alone}]+|{SPACE}+|[{alone or SPACE}]")
         self.apart: dict[tuple[str, str], bool] = {}
         if self.merges:
             self._grow_merge_trees()
@@ -63,7 +66,14 @@ class PieceModel:
         self.tails: dict[str, int] = {}
         for piece in self.ids:
             self.tails[piece[-2:]] = max(len(piece), self.tails.get(piece[-2:], 1))
-        self.known: dict[str, tuple[int, ...]] = {}
+        written = {i: bytes([b]) for b, i in self.bytes.items()} | dict.fromkeys(self.control, b"")
+        self.written = [written.get(i, p.replace(SPACE, " ").encode()) for i, p in enumerate(self.pieces)]
+        self.coder = WordCoder(self.words, self._encode_words)
+
+    def forget(self) -> None:
+        """Free the memory of all words met so far."""
+        self.apart.clear()
+        self.coder.forget()
 
     def _grow_merge_trees(self) -> None:
         """Per piece, the parts along its left and right edge, each with the cost at which it was merged away."""
@@ -105,14 +115,15 @@ class PieceModel:
             else:
                 j += 1
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode words (sorted) and remember their ids."""
-        known, ids = self.known, self.ids
-        for word, path in self._only_paths(words) if self.merges else ((w, self._cheapest_path(w)) for w in words):
+    def _encode_words(self, words: list[str]) -> list[list[int]]:
+        """The ids of different words, which are visited in sorted order."""
+        ids, found = self.ids, {}
+        for word, path in self._only_paths(sorted(words)) if self.merges else ((w, self._cheapest_path(w)) for w in words):
             try:
-                known[word] = tuple([ids[p] for p in path])
+                found[word] = [ids[p] for p in path]
             except KeyError:  # a character in no piece
-                known[word] = tuple(chain.from_iterable(map(self._write, path)))
+                found[word] = list(chain.from_iterable(map(self._write, path)))
+        return [found[word] for word in words]
 
     def _only_paths(self, words: list[str]) -> Iterator[tuple[str, list[str]]]:
         """For each word the path that the merge rule leaves open; all its costs are nil, so it is the cheapest.
@@ -187,31 +198,19 @@ class PieceModel:
         return self.encode_all([text])[0]
 
     def encode_all(self, texts: list[str]) -> list[list[int]]:
-        """The piece ids of many texts; words they share are encoded once."""
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        if len(self.apart) > REMEMBERED_WORDS:
+        """The piece ids of many texts."""
+        ids, count = self.encode_arrays(texts)
+        return [part.tolist() for part in np.split(ids, np.cumsum(count)[:-1])] if texts else []
+
+    def encode_arrays(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All piece ids in order, and their number per text; words that texts share are encoded once."""
+        if len(self.apart) > REMEMBERED_BORDERS:
             self.apart.clear()
-        split = [self.words.findall(self.normalise(text)) for text in texts]
-        self._learn(sorted(set(chain.from_iterable(split)).difference(self.known)))
-        return [list(chain.from_iterable(map(self.known.__getitem__, words))) for words in split]
+        return self.coder.encode([self.normalise(text) for text in texts])[:2]
 
     def decode(self, ids: list[int]) -> str:
         """The text of piece ids; control pieces write nothing, broken bytes a replacement sign."""
-        parts, raw = [], bytearray()
-        byte_of, pieces, control = self.byte_of, self.pieces, self.control
-        for i in ids:
-            if i in byte_of:
-                raw.append(byte_of[i])
-                continue
-            if raw:
-                parts.append(raw.decode("utf-8", "replace"))
-                raw.clear()
-            if i not in control:
-                parts.append(pieces[i])
-        if raw:
-            parts.append(raw.decode("utf-8", "replace"))
-        text = "".join(parts).replace(SPACE, " ")
+        text = b"".join(map(self.written.__getitem__, ids)).decode("utf-8", "replace")
         return text[1:] if self.add_space and text.startswith(" ") else text
 
 
@@ -219,39 +218,30 @@ _models: dict[bytes, PieceModel] = {}
 
 
 def _model(model: bytes) -> PieceModel:
-    """The compiled model; a worker process keeps it, and the words it has met, between tasks."""
+    """The compiled model, which a worker process keeps between tasks."""
     if model not in _models:
         _models.clear()
         _models[model] = PieceModel(model)
     return _models[model]
 
 
-def encode(model: bytes):
-    """A function of a text column: its piece ids, null for a null text."""
-    @F.arrow_udf("array<int>")
-    def ids(texts: pa.Array) -> pa.Array:
-        machine, out = _model(model), [np.zeros(0, np.int32)]
-        gc.disable()  # nothing here forms cycles, and each collection would visit all remembered words
-        try:
-            for part in array_slices(texts):
-                out += [np.array(x, np.int32) for x in machine.encode_all(pc.fill_null(part, "").to_pylist())]
-        finally:
-            gc.enable()
-        ends = np.cumsum([len(x) for x in out]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(out)), mask=texts.is_null())
-
-    return ids
-
-
-def decode(model: bytes):
-    """A function of a column of piece ids: their text, null for null."""
-    @F.arrow_udf("string")
-    def text(batch: pa.Array) -> pa.Array:
-        machine = _model(model)
-        return pa.array([None if ids.as_py() is None else machine.decode(ids.values.to_numpy().tolist())
-                         for ids in batch], pa.string())
-
-    return text
+def _coded(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator[pa.RecordBatch]:
+    """Ids and decoded text of every row; what a task remembers of its words ends with it."""
+    machine = _model(model)
+    try:
+        for whole in batches:
+            for batch in text_slices(whole):
+                missing = batch["text"].is_null()
+                ids, count = machine.encode_arrays(pc.fill_null(batch["text"], "").to_pylist())
+                ends = np.append(0, np.cumsum(count)).astype(np.int32)
+                values = ids.tolist()
+                decoded = [None if none else machine.decode(values[a:b])
+                           for a, b, none in zip(ends[:-1], ends[1:], missing.to_pylist())]
+                yield pa.RecordBatch.from_arrays(
+                    [batch["id"], pa.ListArray.from_arrays(pa.array(ends), pa.array(ids.astype(np.int32)), mask=missing),
+                     pa.array(decoded, pa.string())], names=["id", "token_ids", "decoded"])
+    finally:
+        machine.forget()
 
 
 def encode_decode(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -263,6 +253,8 @@ def encode_decode(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_co
     empty text has no ids; a null text has nulls. Repeated rows stay, and other
     columns are ignored.
     """
-    coded = docs.select(F.col(id_col), encode(model)(F.col(text_col)).alias("token_ids"))
-    return coded.select(id_col, "token_ids", F.size("token_ids").alias("n_tokens"),
-                        decode(model)("token_ids").alias("decoded"))
+    source = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
+    kind = T.StructType([source.schema["id"], T.StructField("token_ids", T.ArrayType(T.IntegerType())),
+                         T.StructField("decoded", T.StringType())])
+    coded = source.mapInArrow(lambda batches: _coded(batches, model), kind)
+    return coded.select(F.col("id").alias(id_col), "token_ids", F.size("token_ids").alias("n_tokens"), "decoded")
