@@ -9,8 +9,10 @@ text is cut into groups: the smallest runs of tokens that stand for each other.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -31,9 +33,17 @@ from tillsight.llm.words import text_slices
 SLICE_BYTES = 1 << 18
 
 #: How byte-level vocabularies split text into words before merging.
-BYTE_LEVEL_WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+BYTE_LEVEL_WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+").findall
+# The same for the simple characters of most texts, of which Python's faster expressions have the same view.
+_SIMPLE_WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+").findall
+_NOT_SIMPLE = re.compile("[\x1c-\x1f²³¹¼½¾\u0100-\U0010ffff]").search
 #: No piece of a merged vocabulary has a space after another character, so words can be encoded one by one.
-SPACED_WORD = re.compile(r" *[^ ]+| +")
+SPACED_WORD = re.compile(r" *[^ ]+| +").findall
+
+
+def byte_level_words(text: str) -> list[str]:
+    """The words of a text, which are merged one by one."""
+    return BYTE_LEVEL_WORD(text) if _NOT_SIMPLE(text) else _SIMPLE_WORD(text)
 
 
 def byte_level_coder(vocabulary: bytes) -> WordCoder:
@@ -47,8 +57,8 @@ def byte_level_coder(vocabulary: bytes) -> WordCoder:
     tokens = [b""] * tokenizer.get_vocab_size()
     for token, i in tokenizer.get_vocab().items():
         tokens[i] = bytes(byte[c] for c in token) if all(c in byte for c in token) else token.encode()
-    return WordCoder(BYTE_LEVEL_WORD, lambda words: [
-        e.ids for e in tokenizer.encode_batch(words, add_special_tokens=False)], tokens)
+    return WordCoder(byte_level_words, lambda words: [
+        e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)], tokens, lossless=True)
 
 
 def piece_coder(model: bytes) -> WordCoder:
@@ -82,10 +92,25 @@ def overlaps(doc_a: np.ndarray, end_a: np.ndarray, doc_b: np.ndarray, end_b: np.
             np.append(covering_b["b"].to_numpy(), covering_a["b"].to_numpy()[apart]))
 
 
-def _aligned(batches: Iterator[pa.RecordBatch], vocabulary: bytes, model: bytes) -> Iterator[pa.RecordBatch]:
+@lru_cache(maxsize=1)
+def _sides(vocabulary: bytes, model: bytes) -> tuple:
+    """Both coders, and the written ids with each mark that may follow; a worker process keeps them between tasks."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # every core has a task of its own
     sides = (byte_level_coder(vocabulary), piece_coder(model))
-    names = [[np.array([f"{i}{mark}" for i in range(len(side.tokens))], object) for mark in marks]
-             for side, marks in zip(sides, ((",", "|"), (",", ";", "")))]
+    return sides, [[np.array([f"{i}{mark}" for i in range(len(side.tokens))], object) for mark in marks]
+                   for side, marks in zip(sides, ((",", "|"), (",", ";", "")))]
+
+
+def _aligned(batches: Iterator[pa.RecordBatch], vocabulary: bytes, model: bytes) -> Iterator[pa.RecordBatch]:
+    sides, names = _sides(vocabulary, model)
+    try:
+        yield from _slices(batches, sides, names)
+    finally:
+        for side in sides:
+            side.forget()
+
+
+def _slices(batches: Iterator[pa.RecordBatch], sides: tuple, names: list) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for batch in text_slices(whole, max_bytes=SLICE_BYTES):
             texts = [" " + t if t else "" for t in batch["text"].to_pylist()]

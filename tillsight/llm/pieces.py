@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +27,12 @@ from tillsight.llm.words import text_slices
 
 SPACE = "▁"
 BYTE_COST = 1e6
+#: Marks at which words may be cut, if the model allows it.
+MARKS = ",.;:!?\"')(-"
 #: Pairs of pieces of which a task remembers whether they stay apart; beyond that it starts afresh.
 REMEMBERED_BORDERS = 200_000
 
+_LETTER = "[a-zA-ZÀ-ÖØ-öø-ÿ]"
 _NORMAL, _BYTE, _USER = 1, 6, 4
 _MERGES = 2
 _NEVER = (float("inf"), 0)
@@ -55,9 +58,12 @@ class PieceModel:
         self.ids = {p.piece: i for i, p in enumerate(pieces) if p.type in (_NORMAL, _USER)}
         # No piece continues after a space that follows another sign, so words can be encoded one by one.
         inner = any(SPACE in p.lstrip(SPACE) for p in self.ids)
-        # A line break that no piece contains stands alone as well.
+        # Line breaks stand alone if no piece contains them, and words end at marks that no piece has after a letter.
         alone = "".join(c for c in "\n\r\t" if not any(c in p for p in self.ids))
-        self.words = re.compile("(?s).+" if inner else f"{SPACE}*[^{SPACE}{alone}]+|{SPACE}+|[{alone or SPACE}]")
+        after_letter = {b for p in self.ids for a, b in pairwise(p) if re.match(_LETTER, a)}
+        marks = re.escape("".join(c for c in MARKS if c not in after_letter)) or SPACE
+        self.words = re.compile("(?s).+" if inner else f"{SPACE}*{_LETTER}+(?=[{marks}])|{SPACE}*[^{SPACE}{alone}]+"
+                                f"|{SPACE}+|[{alone or SPACE}]").findall
         self.apart: dict[tuple[str, str], bool] = {}
         if self.merges:
             self._grow_merge_trees()

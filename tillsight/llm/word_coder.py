@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 from itertools import chain, islice
 
 import numpy as np
 
 #: Characters of remembered words, after which a task starts afresh.
-REMEMBERED_CHARS = 4_000_000
+REMEMBERED_CHARS = 6_000_000
 
 
 class Numbers(dict):
@@ -23,8 +22,10 @@ class Numbers(dict):
 class WordCoder:
     """Token ids of many texts; each different word is encoded once and remembered for a while."""
 
-    def __init__(self, word: re.Pattern, encode: Callable[[list[str]], list[list[int]]], tokens: list[bytes] | None = None):
-        self.words, self.encode_words, self.tokens = word.findall, encode, tokens
+    def __init__(self, words: Callable[[str], list[str]], encode: Callable[[list[str]], list[list[int]]], tokens: list[bytes] | None = None,
+                 lossless: bool = False):
+        self.words, self.encode_words, self.tokens = words, encode, tokens
+        self.lossless = lossless or tokens is None
         self.size = np.array([len(t) for t in tokens or ()])
         self.forget()
 
@@ -43,8 +44,8 @@ class WordCoder:
         if new:
             found = self.encode_words(new)
             self.chars += sum(map(len, new))
-            self.exact = np.append(self.exact, [b"".join([self.tokens[i] for i in ids]) == w.encode() for w, ids in
-                                                zip(new, found)] if self.tokens else [True] * len(new))
+            self.exact = np.append(self.exact, np.ones(len(new), bool) if self.lossless else [
+                b"".join([self.tokens[i] for i in ids]) == w.encode() for w, ids in zip(new, found)])
             self.starts = np.append(self.starts, self.starts[-1] + np.cumsum(list(map(len, found))))
             self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), np.int64))
         first, count = self.starts[word], self.starts[word + 1] - self.starts[word]
