@@ -92,6 +92,7 @@ def _sketches(batches: Iterator[pa.RecordBatch], k: int, bands: int, rows: int)
                 pa.ListArray.from_arrays(ends, pa.array((element & np.uint64(0xFFFFFFFF)).astype(np.uint32)
                                                         .view(np.int32)))],
                 names=["id", "digest", "bands", "shingles"])
+    pa.default_memory_pool().release_unused()  # the worker process lives on
 
 
 def _verified(pairs: DataFrame, shingles: DataFrame, min_similarity: float) -> DataFrame:

@@ -248,6 +248,7 @@ def _coded(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator[pa.Recor
                      pa.array(decoded, pa.string())], names=["id", "token_ids", "decoded"])
     finally:
         machine.forget()
+        pa.default_memory_pool().release_unused()
 
 
 def encode_decode(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
