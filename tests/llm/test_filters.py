@@ -34,6 +34,25 @@ def test_quality_tells_junk_from_prose_without_labels(spark):
     assert quality.score_quality(docs.limit(0)).count() == 0
 
 
+def test_quality_of_texts_without_words_is_certain(spark):
+    rng = random.Random(4)
+    rows = [(i, prose(rng) if i % 3 else "### " * 30) for i in range(90)] + [(100, "\n\n\t"), (101, " \r\n"), (102, None)]
+    got = {r.doc_id: r.quality for r in quality.score_quality(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [got[i] for i in (100, 101, 102)] == [1, 1, 1] and got[0] < 1
+
+
+def test_a_text_with_many_copies_does_not_swell_the_training_sample(spark, monkeypatch):
+    rng = random.Random(5)
+    copied = prose(rng)
+    docs = spark.createDataFrame([(i, copied if i % 3 == 0 else prose(rng)) for i in range(3000)], "doc_id long, text string")
+    drawn = []
+    fit = quality.fit_scorer
+    monkeypatch.setattr(quality, "fit_scorer", lambda text, feature, share, label: drawn.append(len(label)) or fit(
+        text, feature, share, label, steps=1))
+    quality.learn_quality(docs, training_texts=300)
+    assert 200 < drawn[0] < 400
+
+
 def test_toxicity_learns_insults_and_their_variants(spark):
     rng = random.Random(2)
     rows = []
@@ -49,7 +68,7 @@ def test_toxicity_learns_insults_and_their_variants(spark):
 
 
 def test_toxicity_without_labels_calls_nothing_toxic(spark):
-    none = spark.createDataFrame([("a text", None)], "text string, toxic int")
+    none = spark.createDataFrame([(0, "a text", None)], "doc_id long, text string, toxic int")
     docs = spark.createDataFrame([(1, "some words")], "doc_id long, text string")
     assert toxicity.score_toxicity(docs, toxicity.learn_toxicity(none)).first().predicted == 0
 

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.llm.words import Words, array_slices, mix, text_bytes
@@ -175,21 +175,28 @@ def _feature_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 names=["pattern", "feature", "share"])
 
 
-def learn_quality(docs: DataFrame, text_col: str = "text", training_texts: int = TRAINING_TEXTS) -> Scorer:
+def _has_words(text: Column) -> Column:
+    """Whether a text has anything but white space and control characters."""
+    return text.rlike(r"[^\x00-\x20]")
+
+
+def learn_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                  training_texts: int = TRAINING_TEXTS) -> Scorer:
     """Fit the scorer to a corpus.
 
     The labellers vote on every text; the driver receives only how often each
     pattern of votes occurs. The scorer itself is fitted on at most about
-    ``training_texts`` texts drawn evenly. Empty and null texts teach nothing.
+    ``training_texts`` texts drawn evenly by id and text, so that of many copies
+    no more are drawn than of other texts. Texts without words teach nothing.
     """
-    texts = docs.select(F.col(text_col).alias("text")).where("trim(text) != ''")
-    counted = (texts.mapInArrow(_vote_batches, "pattern long, n long")
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(_has_words(F.col("text")))
+    counted = (texts.select("text").mapInArrow(_vote_batches, "pattern long, n long")
                .groupBy("pattern").agg(F.sum("n").alias("n")).collect())
     patterns, counts = (np.array([r[i] for r in counted], np.int64) for i in (0, 1))
     good = dict(zip(patterns.tolist(), trust(patterns, counts).tolist())) if counted else {}
     part = min(1.0, training_texts / max(1, counts.sum()))
-    drawn = texts.where((F.xxhash64("text") % 1_000_003 + 1_000_003) % 1_000_003 < part * 1_000_003)
-    rows = drawn.mapInArrow(_feature_batches, "pattern long, feature array<int>, share array<float>").toArrow()
+    drawn = texts.where(F.pmod(F.xxhash64("id", "text"), F.lit(1_000_003)) < part * 1_000_003)
+    rows = drawn.select("text").mapInArrow(_feature_batches, "pattern long, feature array<int>, share array<float>").toArrow()
     feature, share = rows["feature"].combine_chunks(), rows["share"].combine_chunks()
     text = np.repeat(np.arange(len(rows)), np.diff(feature.offsets.to_numpy()))
     label = np.array([good.get(p, 0.5) for p in rows["pattern"].to_pylist()])
@@ -197,13 +204,13 @@ def learn_quality(docs: DataFrame, text_col: str = "text", training_texts: int =
 
 
 def quality(scorer: Scorer):
-    """A function of a text column: the probability that the text is good, 1 for empty and null texts."""
+    """A function of a text column: the probability that the text is good, 1 for texts without words and null texts."""
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         parts = [scorer.score(part) for part in array_slices(texts)]
         return pa.array(np.concatenate(parts) if parts else np.zeros(0))
 
-    return lambda text: F.when(F.trim(text) != "", score(text)).otherwise(F.lit(1.0))
+    return lambda text: F.when(_has_words(text), score(text)).otherwise(F.lit(1.0))
 
 
 def score_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -213,12 +220,12 @@ def score_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     Texts without any words have nothing against them: they get 1. Repeated rows
     get equal scores, and other columns are ignored.
     """
-    score = quality(learn_quality(docs, text_col, training_texts))
+    score = quality(learn_quality(docs, id_col, text_col, training_texts))
     return (docs.select(F.col(id_col), score(F.col(text_col)).alias("quality"))
             .withColumn("keep", F.col("quality") >= threshold))
 
 
-def drop_bad_texts(docs: DataFrame, text_col: str = "text", threshold: float = THRESHOLD,
+def drop_bad_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = THRESHOLD,
                    training_texts: int = TRAINING_TEXTS) -> DataFrame:
     """The documents, in their columns, whose quality is at least ``threshold``."""
-    return docs.where(quality(learn_quality(docs, text_col, training_texts))(docs[text_col]) >= threshold)
+    return docs.where(quality(learn_quality(docs, id_col, text_col, training_texts))(docs[text_col]) >= threshold)

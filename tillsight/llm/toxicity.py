@@ -198,17 +198,17 @@ def _parts(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
         at += len(texts)
 
 
-def learn_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
+def learn_toxicity(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
                    training_texts: int = TRAINING_TEXTS) -> ToxicityModel:
     """Fit the machine to texts labelled 1 (toxic) or 0; other labels and null texts are left out.
 
-    At most about ``training_texts`` texts are used, drawn evenly, and of their
-    words the ``TRAINING_WORDS`` that most texts hold.
+    At most about ``training_texts`` texts are used, drawn evenly by id and text, and of
+    their words the ``TRAINING_WORDS`` that most texts hold.
     """
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic"))
+    rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic"))
     rows = rows.where("toxic in (0, 1) and text is not null")
     part = min(1.0, training_texts / max(1, rows.count()))
-    rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < part * 1_000_003).checkpoint()
+    rows = rows.where(F.pmod(F.xxhash64("id", "text"), F.lit(1_000_003)) < part * 1_000_003).drop("id").checkpoint()
     totals = {r["toxic"]: r["n"] for r in rows.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     counts = (rows.mapInArrow(_word_counts, "word string, toxic int").where("length(word) > 2")
               .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("n"))
