@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from tillsight.llm import benchmark_leaks, near_duplicates, pieces, quality, site_lines
 from tillsight.llm.queries import table, tokenizer_file
-from tillsight.llm.workers import let_workers_import
+from tillsight.llm.workers import prepare_workers
 from tillsight.session import work_path
 
 
 def drop_bad_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality scorer accepts."""
-    let_workers_import(spark)
+    prepare_workers(spark)
     return quality.drop_bad_texts(docs)
 
 
@@ -26,19 +26,19 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    let_workers_import(spark)
+    prepare_workers(spark)
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that quote no item of the ``benchmark`` table."""
-    let_workers_import(spark)
+    prepare_workers(spark)
     return benchmark_leaks.drop_leaks(docs, table(spark, folder, "benchmark"))
 
 
 def to_token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents as SentencePiece ids, with the text that the ids stand for."""
-    let_workers_import(spark)
+    prepare_workers(spark)
     return pieces.encode_decode(docs, tokenizer_file("piece_bpe_32k.model"))
 
 

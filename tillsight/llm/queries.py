@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillsight.llm import (alignment, benchmark_leaks, near_duplicates, neighbours, packing, passages, pieces, quality,
                             sim_hash, site_lines, toxicity, url_rules)
-from tillsight.llm.workers import let_workers_import
+from tillsight.llm.workers import prepare_workers
 
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"),
              ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
@@ -17,7 +17,7 @@ URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"),
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table of the folder."""
-    let_workers_import(spark)
+    prepare_workers(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
