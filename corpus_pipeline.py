@@ -12,6 +12,9 @@ from tillsight.llm.queries import table, tokenizer_file
 from tillsight.llm.workers import prepare_workers
 from tillsight.session import work_path
 
+#: Words that a task of the last stage remembers, in characters: few, as earlier stages have filled much of an executor.
+REMEMBERED_CHARS = 1_200_000
+
 
 def drop_bad_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality scorer accepts."""
@@ -39,7 +42,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def to_token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents as SentencePiece ids, with the text that the ids stand for."""
     prepare_workers(spark)
-    return pieces.encode_decode(docs, tokenizer_file("piece_bpe_32k.model"))
+    return pieces.encode_decode(docs, tokenizer_file("piece_bpe_32k.model"), remembered_chars=REMEMBERED_CHARS)
 
 
 STAGES = [

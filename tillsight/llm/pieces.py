@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import sentencepiece_model_pb2
 
-from tillsight.llm.word_coder import WordCoder
+from tillsight.llm.word_coder import REMEMBERED_CHARS, WordCoder
 from tillsight.llm.words import text_slices
 
 SPACE = "▁"
@@ -231,12 +231,13 @@ def _model(model: bytes) -> PieceModel:
     return _models[model]
 
 
-def _coded(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator[pa.RecordBatch]:
+def _coded(batches: Iterator[pa.RecordBatch], model: bytes, remembered_chars: int) -> Iterator[pa.RecordBatch]:
     """Ids and decoded text of every row; what a task remembers of its words ends with it."""
     machine = _model(model)
+    machine.coder.remembered_chars = remembered_chars
     try:
         for whole in batches:
-            for batch in text_slices(whole):
+            for batch in text_slices(whole, max_bytes=remembered_chars // 6):
                 missing = batch["text"].is_null()
                 ids, count = machine.encode_arrays(pc.fill_null(batch["text"], "").to_pylist())
                 ends = np.append(0, np.cumsum(count)).astype(np.int32)
@@ -251,17 +252,19 @@ def _coded(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator[pa.Recor
         pa.default_memory_pool().release_unused()
 
 
-def encode_decode(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode_decode(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text",
+                  remembered_chars: int = REMEMBERED_CHARS) -> DataFrame:
     """``id_col``, ``token_ids``, ``n_tokens`` and ``decoded`` for every document.
 
     ``model`` holds the bytes of a SentencePiece model file. ``decoded`` is the
     text that the ids stand for, equal to the document's own but for the model's
     normalisation (its space sign, if a text contains it, becomes a space). An
     empty text has no ids; a null text has nulls. Repeated rows stay, and other
-    columns are ignored.
+    columns are ignored. A task remembers the ids of about ``remembered_chars``
+    characters of words: fewer need less memory and more time, for the same result.
     """
     source = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
     kind = T.StructType([source.schema["id"], T.StructField("token_ids", T.ArrayType(T.IntegerType())),
                          T.StructField("decoded", T.StringType())])
-    coded = source.mapInArrow(lambda batches: _coded(batches, model), kind)
+    coded = source.mapInArrow(lambda batches: _coded(batches, model, remembered_chars), kind)
     return coded.select(F.col("id").alias(id_col), "token_ids", F.size("token_ids").alias("n_tokens"), "decoded")

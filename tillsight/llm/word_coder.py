@@ -7,7 +7,7 @@ from itertools import chain, islice
 
 import numpy as np
 
-#: Characters of remembered words, after which a task starts afresh.
+#: Characters of remembered words, after which a task starts afresh. They take about 20 times as many bytes.
 REMEMBERED_CHARS = 6_000_000
 
 
@@ -26,6 +26,7 @@ class WordCoder:
                  lossless: bool = False):
         self.words, self.encode_words, self.tokens = words, encode, tokens
         self.lossless = lossless or tokens is None
+        self.remembered_chars = REMEMBERED_CHARS
         self.size = np.array([len(t) for t in tokens or ()])
         self.forget()
 
@@ -35,7 +36,7 @@ class WordCoder:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All ids in order, the number of ids per text, and whether a text's tokens give back its bytes."""
-        if self.chars > REMEMBERED_CHARS:
+        if self.chars > self.remembered_chars:
             self.forget()
         words, before = [self.words(t) for t in texts], len(self.number)
         n_words = np.fromiter(map(len, words), np.int64, len(words))
