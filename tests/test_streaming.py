@@ -63,7 +63,7 @@ def test_aggregates_after_restarts_equal_batch(spark, scratch_dir, purchases, bu
     table, ckpt = f"{scratch_dir}/table", f"{scratch_dir}/ckpt"
     _run_in_two_stops(spark, scratch_dir, purchases,
                       lambda s: jobs.start_aggregate(build(s), table, ckpt))
-    assert same_rows(jobs.latest_result(spark, table), build(purchases))
+    assert same_rows(jobs.latest_result(spark, table, build(purchases).schema), build(purchases))
 
 
 def test_change_feed_in_any_order_with_replays(spark, scratch_dir, purchases):
@@ -108,3 +108,12 @@ def test_entry_points_read_a_table_that_grows_as_a_folder(spark, scratch_dir, pu
                 jobs.daily_category_revenue(purchases), apply_amendments(purchases, changes)]
     for have, want in zip(got, expected):
         assert same_rows(have.select(want.columns), want)
+
+
+def test_aggregates_of_an_empty_table_are_complete(spark, scratch_dir, purchases):
+    purchases.limit(0).write.parquet(f"{scratch_dir}/purchases.parquet")
+    for job, build in ((streams.stream_tier_counts, jobs.tier_counts), (streams.stream_running_kpis, jobs.running_kpis),
+                       (streams.stream_daily_category_revenue, jobs.daily_category_revenue)):
+        got = job(spark, scratch_dir, out=f"{scratch_dir}/out/{job.__name__}")
+        expected = build(purchases.limit(0))
+        assert got.columns == expected.columns and same_rows(got, expected)

@@ -48,9 +48,9 @@ def stream_ingest_purchases(spark: SparkSession, folder: str, out: str | None =
 
 def _aggregate(spark: SparkSession, folder: str, job: str, build, out, trigger) -> DataFrame:
     home = _home(spark, job, folder, out)
-    source = purchase_stream(spark, _table(folder, "purchases"))
-    jobs.run(jobs.start_aggregate(build(source), f"{home}/table", f"{home}/checkpoint", trigger))
-    return jobs.latest_result(spark, f"{home}/table")
+    result = build(purchase_stream(spark, _table(folder, "purchases")))
+    jobs.run(jobs.start_aggregate(result, f"{home}/table", f"{home}/checkpoint", trigger))
+    return jobs.latest_result(spark, f"{home}/table", result.schema)
 
 
 def stream_daily_category_revenue(spark: SparkSession, folder: str, out: str | None = None,

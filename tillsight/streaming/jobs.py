@@ -44,9 +44,9 @@ def read_batches(spark: SparkSession, path: str, shape: StructType) -> DataFrame
     return spark.read.schema(StructType([*shape.fields, StructField("batch_id", IntegerType())])).parquet(path)
 
 
-def latest_result(spark: SparkSession, path: str) -> DataFrame:
-    """The newest complete result that a streaming aggregate has written to ``path``."""
-    results = spark.read.parquet(path)
+def latest_result(spark: SparkSession, path: str, shape: StructType) -> DataFrame:
+    """The newest complete result that a streaming aggregate has written to ``path``; no rows if all were empty."""
+    results = read_batches(spark, path, shape)
     return results.where(F.col("batch_id") == results.agg(F.max("batch_id")).first()[0]).drop("batch_id")
 
 
