@@ -6,7 +6,8 @@ item and shipping method). That table is bounded by the label vocabularies,
 not by the data, and is checkpointed once. Each dataset then rolls it up to
 its own keys under all 16 slicer grouping sets and meets the saved views
 through an equi-join on (grouping bits, slicer values), so no view ever scans
-or filters the transaction rows itself.
+or filters the transaction rows itself. Views that choose the same slicer
+values have the same figures, which are computed once and then given to each of them.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions import labels
 from tillsight.functions.measures import MICRO, micro_units, pct, ratio_round
+from tillsight.functions.small import broadcast_if_small, join_small
 from tillsight.operators.dashboard import SLICERS, _view_keys
 
 FINE_KEYS = SLICERS + ["subscribed", "age_group", "item", "shipping_type"]
@@ -39,6 +41,9 @@ PAGES = [
     ("products", "shipping_ranking", ["shipping_type"]),
 ]
 
+# The page that shows the scatter points.
+SCATTER_PAGE = "customers"
+
 OUTPUT = ("view_id bigint, page string, dataset string, key1 string, key2 string, "
           "n_rows bigint, n_orders bigint, total_revenue bigint, value double, "
           "share_pct double, item_rank bigint, min_age bigint, max_age bigint")
@@ -76,25 +81,48 @@ def _dataset_rows(fine: DataFrame) -> DataFrame:
         *SLICERS, "ds.*", *ADDITIVE, "min_age", "max_age")
 
 
+def alike_views(views: DataFrame) -> DataFrame:
+    """Every view with ``first_id``, the smallest id among the views that choose the same slicer values."""
+    chosen = [F.when(F.size(c) > 0, F.array_sort(F.array_distinct(F.array_compact(c))))
+              for c in ("genders", "categories", "seasons", "tiers")]
+    return views.withColumn("first_id", F.min("view_id").over(Window.partitionBy(*chosen)))
+
+
+def _for_each_view(build, views: DataFrame) -> DataFrame:
+    """The rows that ``build`` returns for views, built once for all that are alike."""
+    alike = alike_views(views).checkpoint()
+    rows = build(alike.where("view_id = first_id").drop("first_id"))
+    ids = alike.select("view_id", "first_id")
+    return join_small(rows.withColumnRenamed("view_id", "first_id"), ids, "first_id", "inner").select(*rows.columns)
+
+
 def view_scatter(tx: DataFrame, views: DataFrame) -> DataFrame:
     """Age against amount for every saved view: ``view_id``, ``age``, ``amount_usd``, ``n``.
 
     The rows are counted once per point and slicer value before they meet the views.
     """
+    return _for_each_view(lambda different: _scatter(tx, different), views)
+
+
+def _scatter(tx: DataFrame, views: DataFrame) -> DataFrame:
     points = ["age", "amount_usd"]
     cells = tx.groupBy(*SLICERS, *points).agg(F.count(F.lit(1)).alias("n"))
     sets = [list(s) + points for r in range(len(SLICERS) + 1) for s in combinations(SLICERS, r)]
     gid = reduce(lambda a, b: a + b, [F.grouping(c) * BITS[c] for c in SLICERS])
     cube = cells.groupingSets(sets, *SLICERS, *points).agg(gid.cast("int").alias("grouping_id"), F.sum("n").alias("n"))
+    # A point's rows lie in one task when they meet the views, so the sums need no further shuffle.
+    cube = cube.repartition(*points)
     keys = _view_keys(views)
+    local = broadcast_if_small(keys)
+    keys = keys if local is None else local
     cond = [keys["grouping_id"] == cube["grouping_id"]] + [keys[c].eqNullSafe(cube[c]) for c in SLICERS]
-    return keys.join(cube, cond).groupBy("view_id", *points).agg(F.sum(cube["n"]).alias("n"))
+    return cube.join(keys, cond).groupBy("view_id", *points).agg(F.sum("n").alias("n"))
 
 
 def scatter_rows(tx: DataFrame, views: DataFrame) -> DataFrame:
     """The scatter points as rows of the dashboard's table (see ``OUTPUT``)."""
     points = view_scatter(tx, views)
-    filled = {"page": F.lit("customers"), "dataset": F.lit("scatter_points"), "key1": F.col("age").cast("string"),
+    filled = {"page": F.lit(SCATTER_PAGE), "dataset": F.lit("scatter_points"), "key1": F.col("age").cast("string"),
               "key2": F.col("amount_usd").cast("string"), "n_rows": F.col("n"), "view_id": F.col("view_id")}
     return points.select(*[filled.get(name, F.lit(None)).cast(kind).alias(name)
                            for name, kind in (c.split() for c in OUTPUT.split(", "))])
@@ -108,6 +136,10 @@ def view_datasets(tx: DataFrame, views: DataFrame) -> DataFrame:
     grouping sets, joined to the views and summed per view and key; shares and
     rankings are then windows over each view's few rows of one dataset.
     """
+    return _for_each_view(lambda different: _datasets(tx, different), views)
+
+
+def _datasets(tx: DataFrame, views: DataFrame) -> DataFrame:
     fine = fine_partials(tx).checkpoint()
     keys = _view_keys(views)
     dataset_keys = ["page", "dataset", "key1", "key2"]
