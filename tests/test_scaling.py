@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import glob
+
 import pytest
 
 from tests.conftest import data_dir, same_rows
 from tillsight.operators import views
 from tillsight.plans import jobs
+from tillsight.sources.csv import BOM, read_csv, write_csv
 
 
 VIEWS = "view_id long, genders array<string>, categories array<string>, seasons array<string>, tiers array<string>"
@@ -35,3 +38,12 @@ def test_alike_views_are_computed_once_and_listed_each(spark, monkeypatch, whole
     monkeypatch.setattr(views, part, spy)
     assert same_rows(getattr(views, whole)(tx, saved(spark)), expected)
     assert sorted(built) == [2, 3, 5, 6]
+
+
+def test_csv_files_are_cut_after_some_rows(spark, scratch_dir):
+    df = spark.range(10).selectExpr("id", "concat('line\n', id) as text").coalesce(1)
+    write_csv(df, f"{scratch_dir}/csv", file_rows=3)
+    files = glob.glob(f"{scratch_dir}/csv/*.csv")
+    assert len(files) == 4
+    assert all(open(f, encoding="utf-8").read().startswith(f"{BOM}id,text\n") for f in files)
+    assert same_rows(read_csv(spark, f"{scratch_dir}/csv", df.schema, multi_line=True), df)

@@ -10,22 +10,25 @@ from tillsight.functions import labels
 
 BOM = "\ufeff"
 ISO_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+#: Rows of one CSV file at most.
+FILE_ROWS = 250_000
 _QUOTING = {"quote": '"', "escape": '"'}
 
 
-def write_csv(df: DataFrame, path: str, bom: bool = True) -> None:
+def write_csv(df: DataFrame, path: str, bom: bool = True, file_rows: int = FILE_ROWS) -> None:
     """Write ``df`` as a folder of UTF-8 CSV files, replacing what was there.
 
     Every part file starts with its own header; with ``bom`` that header starts
     with U+FEFF, so each file carries a byte order mark. Quotes inside fields are
     doubled, null is an empty field, outer spaces are kept and timestamps are
-    ISO 8601 in UTC.
+    ISO 8601 in UTC. No file has more than ``file_rows`` rows, since a file whose fields
+    may hold line breaks is read by a single task.
     """
     out = df
     if bom and df.columns:
         out = df.withColumnRenamed(df.columns[0], BOM + df.columns[0])
     (out.write.mode("overwrite")
-     .option("header", True).options(**_QUOTING)
+     .option("header", True).options(**_QUOTING).option("maxRecordsPerFile", file_rows)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("timestampFormat", ISO_TIMESTAMP).option("timeZone", "UTC").option("encoding", "UTF-8")
      .csv(path))
