@@ -42,10 +42,14 @@ def run_business_queries(spark: SparkSession, folder: str, table: str = "transac
 
 
 def refresh_dashboard(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Recompute every dashboard dataset of every saved view and store them in one table."""
+    """Recompute every dashboard dataset of every saved view and store them in one table.
+
+    The scatter points, by far the most rows, all belong to one page. They are written
+    straight into its folder, as dealing rows out to pages sorts them first.
+    """
     tx = prepare_transactions(tables.purchases(spark, folder))
     saved = tables.saved_views(spark, folder)
-    datasets = views.view_datasets(tx, saved).unionByName(views.scatter_rows(tx, saved))
     target = out or work_path(spark, "dashboard_datasets")
-    datasets.write.mode("overwrite").partitionBy("page").parquet(target)
+    views.view_datasets(tx, saved).write.mode("overwrite").partitionBy("page").parquet(target)
+    views.scatter_rows(tx, saved).drop("page").write.mode("append").parquet(f"{target}/page={views.SCATTER_PAGE}")
     return spark.read.parquet(target)
