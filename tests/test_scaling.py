@@ -7,11 +7,23 @@ import glob
 import pytest
 
 from tests.conftest import data_dir, same_rows
-from tillsight.operators import views
+from tillsight.operators import models, views
 from tillsight.plans import jobs
+from tillsight.sources import tables
 from tillsight.sources.csv import BOM, read_csv, write_csv
 
 
+def plan_of(df, capsys) -> str:
+    capsys.readouterr()
+    df.explain()
+    return capsys.readouterr().out
+
+
+@pytest.fixture
+def purchases(spark):
+    return tables.purchases(spark, data_dir("sf0.001"))
+
+
 VIEWS = "view_id long, genders array<string>, categories array<string>, seasons array<string>, tiers array<string>"
 
 
@@ -47,3 +59,7 @@ def test_csv_files_are_cut_after_some_rows(spark, scratch_dir):
     assert len(files) == 4
     assert all(open(f, encoding="utf-8").read().startswith(f"{BOM}id,text\n") for f in files)
     assert same_rows(read_csv(spark, f"{scratch_dir}/csv", df.schema, multi_line=True), df)
+
+
+def test_models_read_stored_customers(purchases, capsys):
+    assert "parquet" not in plan_of(models.customer_features(purchases), capsys).lower()

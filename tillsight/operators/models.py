@@ -26,7 +26,10 @@ FAST_SHIPPING = ("快递", "两日达", "次日达")
 
 
 def customer_features(purchases: DataFrame) -> DataFrame:
-    """One row per customer: age, spend, purchase counts, shipping and discount habits."""
+    """One row per customer: age, spend, purchase counts, shipping and discount habits.
+
+    The rows are checkpointed, as every step of a model's training and scoring reads them again.
+    """
     latest = F.struct("purchased_at", "purchase_id")
     return (dedupe_purchases(purchases).where(F.col("customer_id").isNotNull())
             .groupBy("customer_id")
@@ -39,7 +42,8 @@ def customer_features(purchases: DataFrame) -> DataFrame:
                  .alias("fast_shipping_share"),
                  F.avg((F.col("discount_applied") == labels.YES).cast("double"))
                  .alias("discount_share"),
-                 F.max_by("subscribed", latest).alias("subscribed")))
+                 F.max_by("subscribed", latest).alias("subscribed"))
+            .checkpoint())
 
 
 def _assembled(features: list[str]) -> list:
