@@ -7,7 +7,7 @@ import glob
 import pytest
 
 from tests.conftest import data_dir, same_rows
-from tillsight.operators import models, views
+from tillsight.operators import history, models, views
 from tillsight.plans import jobs
 from tillsight.sources import tables
 from tillsight.sources.csv import BOM, read_csv, write_csv
@@ -24,6 +24,11 @@ def purchases(spark):
     return tables.purchases(spark, data_dir("sf0.001"))
 
 
+def test_repeats_are_dealt_out_by_id_before_anything_is_sorted(purchases, capsys):
+    where_read = plan_of(history.dedupe_purchases(purchases), capsys).split("Exchange", 1)[1]
+    assert "Sort" not in where_read
+
+
 VIEWS = "view_id long, genders array<string>, categories array<string>, seasons array<string>, tiers array<string>"
 
 

@@ -22,12 +22,13 @@ def utc_date(ts: Column) -> Column:
 def dedupe_purchases(purchases: DataFrame) -> DataFrame:
     """One row per purchase id; repeated deliveries are exact copies.
 
-    The first row per id by arrival is kept. Written as a ranked window, so the
-    planner limits each id to one row before the shuffle and needs no
-    per-column aggregation buffers, unlike a first-value aggregate.
+    The first row per id by arrival is kept. Written as a ranked window, which
+    needs no per-column aggregation buffers, unlike a first-value aggregate. Rows are
+    dealt out by id first: repeats are few, so ranking them where they are read
+    would sort a whole file split in memory and hardly drop a row.
     """
     first = Window.partitionBy("purchase_id").orderBy("received_at")
-    return (purchases.withColumn("_arrival", F.row_number().over(first))
+    return (purchases.repartition("purchase_id").withColumn("_arrival", F.row_number().over(first))
             .where(F.col("_arrival") == 1).drop("_arrival"))
 
 
