@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.conftest import data_dir, same_rows
 from tillsight.operators import history, models, views
@@ -68,3 +69,11 @@ def test_csv_files_are_cut_after_some_rows(spark, scratch_dir):
 
 def test_models_read_stored_customers(purchases, capsys):
     assert "parquet" not in plan_of(models.customer_features(purchases), capsys).lower()
+
+
+def test_validation_writes_each_folder_without_dealing_rows_out(spark, scratch_dir, monkeypatch):
+    monkeypatch.delattr(DataFrameWriter, "partitionBy")
+    reasons = jobs.purchase_validation(spark, data_dir("sf0.001"), out=scratch_dir)
+    passed, failed = jobs.validation_outputs(spark, scratch_dir)
+    assert failed.count() == reasons.count() > 0
+    assert passed.count() + failed.drop("reason").distinct().count() <= tables.purchases(spark, data_dir("sf0.001")).count()

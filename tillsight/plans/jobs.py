@@ -251,16 +251,17 @@ def drop_redundant_promo(spark: SparkSession, folder: str, guard: bool = False)
 def purchase_validation(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write failing rows to a quarantine table and passing rows on; return (purchase, rule) pairs.
 
-    The rules are checked once: every row is written in a single pass into
-    ``status=passed`` or ``status=quarantine``, quarantined rows carrying their
-    broken rules.
+    Every row is written into ``status=passed`` or ``status=quarantine``, quarantined rows
+    carrying their broken rules. Each folder has a pass of its own over the purchases, as dealing
+    rows out to both at once would sort them all first.
     """
     raw = tables.purchases(spark, folder)
     catalog = tables.item_catalog(spark, folder)
     target = out or work_path(spark, "purchase_validation")
-    checked = quality.rule_checks(raw, catalog).withColumn(
-        "status", F.when(F.size("_broken") == 0, "passed").otherwise("quarantine"))
-    checked.write.mode("overwrite").partitionBy("status").parquet(target)
+    checked = quality.rule_checks(raw, catalog)
+    for status, rows in (("passed", checked.where(F.size("_broken") == 0)),
+                         ("quarantine", checked.where(F.size("_broken") > 0))):
+        rows.write.mode("overwrite").parquet(f"{target}/status={status}")
     stored = spark.read.parquet(target)
     return (stored.where(F.col("status") == "quarantine")
             .select("purchase_id", F.explode("_broken").alias("reason")))
