@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import glob
+import random
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.conftest import data_dir, same_rows
-from tillsight.operators import history, models, views
+from tillsight.operators import history, models, profiling, views
 from tillsight.plans import jobs
 from tillsight.sources import tables
 from tillsight.sources.csv import BOM, read_csv, write_csv
@@ -77,3 +78,15 @@ def test_validation_writes_each_folder_without_dealing_rows_out(spark, scratch_d
     passed, failed = jobs.validation_outputs(spark, scratch_dir)
     assert failed.count() == reasons.count() > 0
     assert passed.count() + failed.drop("reason").distinct().count() <= tables.purchases(spark, data_dir("sf0.001")).count()
+
+
+def test_profile_of_columns_with_many_values(spark, capsys):
+    rng = random.Random(3)
+    rows = [(i // 2 if i % 5 else None, float("nan") if i % 7 == 0 else rng.random(), str(i % 40), None) for i in range(400)]
+    df = spark.createDataFrame(rows, "a long, b double, c string, d string")
+    profile = profiling.profile_columns(df, small_distinct=50)
+    assert "REPARTITION_BY_NUM" in plan_of(profile, capsys)
+    present = [[v for v in column if v is not None and v == v] for column in zip(*rows)]
+    assert [tuple(r) for r in profile.collect()] == [
+        (name, kind, len(v), 400 - len(v), len(set(v)))
+        for name, kind, v in zip("abcd", ("bigint", "double", "string", "string"), present)]

@@ -7,15 +7,19 @@ summaries ever reach the driver.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillsight.functions import labels
 from tillsight.functions.measures import clean_double, pct
-from tillsight.functions.quantiles import exact_quantiles, group_median
+from tillsight.functions.quantiles import SMALL_DISTINCT, exact_quantiles, group_median
 from tillsight.operators.features import QUARTILES, fit_quantile_edges
 
+#: Different values that one task counts when a column has many.
+TASK_CELLS = 1_000_000
 NUMERIC = (T.IntegralType, T.FractionalType)
 
 
@@ -61,48 +65,49 @@ def null_counts(df: DataFrame, only_missing: bool = True) -> DataFrame:
     return out.where(F.col("n_null") > 0) if only_missing else out
 
 
-def _typed_slot(df: DataFrame, name: str) -> dict[str, Column]:
-    """The column's present value in a slot of its own kind (the other slots null)."""
-    kind = df.schema[name].dataType
-    v = _present(df, name)
-    slots = {"l": None, "d": None, "s": None, "t": None}
-    if isinstance(kind, T.IntegralType):
-        slots["l"] = v.cast("bigint")
-    elif isinstance(kind, T.FractionalType):
-        slots["d"] = v.cast("double")
-    elif isinstance(kind, (T.TimestampType, T.TimestampNTZType)):
-        slots["t"] = v.cast("timestamp")
-    else:
-        slots["s"] = v.cast("string")
-    types = {"l": "bigint", "d": "double", "s": "string", "t": "timestamp"}
-    return {k: (c if c is not None else F.lit(None).cast(types[k])).alias(k) for k, c in slots.items()}
-
-
-def profile_columns(df: DataFrame) -> DataFrame:
-    """Type, present, missing and distinct counts of every column, in one scan.
-
-    Each row becomes one narrow (column, value) cell per column, with the value
-    kept in a slot of its own type; counting per (column, value) with map-side
-    partial aggregation then gives all three counts for every column at once.
+def _cell(df: DataFrame, name: str) -> tuple[str, Column]:
+    """The column's present value as one of three types, with the name of that type."""
+    kind, v = df.schema[name].dataType, _present(df, name)
+    if isinstance(kind, (T.TimestampType, T.TimestampNTZType)):
+        return "bigint", F.unix_micros(v.cast("timestamp"))
+    kind = "bigint" if isinstance(kind, T.IntegralType) else "double" if isinstance(kind, T.FractionalType) else "string"
+    return kind, v.cast(kind)
+
+
+def profile_columns(df: DataFrame, small_distinct: int = SMALL_DISTINCT) -> DataFrame:
+    """Type, present, missing and distinct counts of every column.
+
+    One scan counts present values and estimates the distinct ones. For the exact distinct counts each
+    row becomes one narrow (column, value) cell per column. Cells of columns with up to ``small_distinct``
+    values are reduced where they are read. In other columns values hardly repeat there, so their
+    cells are dealt out by value first, to so many tasks that each holds about ``TASK_CELLS`` of them.
     """
-    cells = [F.struct(F.lit(i).alias("i"), *_typed_slot(df, f.name).values())
-             for i, f in enumerate(df.schema.fields)]
-    per_value = (df.select(F.explode(F.array(*cells)).alias("c")).select("c.*")
-                 .groupBy("i", "l", "d", "s", "t").agg(F.count(F.lit(1)).alias("k")))
-    present = (F.col("l").isNotNull() | F.col("d").isNotNull() | F.col("s").isNotNull()
-               | F.col("t").isNotNull())
-    per_column = per_value.groupBy("i").agg(
-        F.count_if(present).alias("n_distinct"),
-        F.coalesce(F.sum(F.when(present, F.col("k"))), F.lit(0)).alias("n_non_null"),
-        F.coalesce(F.sum(F.when(~present, F.col("k"))), F.lit(0)).alias("n_null"))
-    names = df.sparkSession.createDataFrame(
-        [(i, f.name, f.dataType.simpleString().lower()) for i, f in enumerate(df.schema.fields)],
-        "i int, column_name string, data_type string")
-    return (names.join(F.broadcast(per_column), "i", "left").orderBy("i")
-            .select("column_name", "data_type",
-                    F.coalesce("n_non_null", F.lit(0)).cast("bigint").alias("n_non_null"),
-                    F.coalesce("n_null", F.lit(0)).cast("bigint").alias("n_null"),
-                    F.coalesce("n_distinct", F.lit(0)).cast("bigint").alias("n_distinct")))
+    fields = df.schema.fields
+    stats = df.agg(F.count(F.lit(1)), *[F.count(_present(df, f.name)) for f in fields],
+                   *[F.approx_count_distinct(_present(df, f.name), 0.05) for f in fields]).first()
+    n_rows, present, estimates = stats[0], stats[1:len(fields) + 1], stats[len(fields) + 1:]
+    profile = df.sparkSession.createDataFrame(
+        [(i, f.name, f.dataType.simpleString().lower(), present[i], n_rows - present[i]) for i, f in enumerate(fields)],
+        "i int, column_name string, data_type string, n_non_null bigint, n_null bigint")
+
+    def cells(columns: list[int]) -> DataFrame:
+        found = {i: _cell(df, fields[i].name) for i in columns}
+        kinds = sorted({kind for kind, _ in found.values()})
+        cell = F.array(*[F.struct(F.lit(i).alias("i"), *[(v if kind == k else F.lit(None).cast(k)).alias(k) for k in kinds])
+                         for i, (kind, v) in found.items()])
+        return df.select(F.inline(cell)).where(reduce(Column.__or__, [F.col(k).isNotNull() for k in kinds]))
+
+    few = [i for i, n in enumerate(estimates) if 0 < n <= small_distinct]
+    many = [i for i, n in enumerate(estimates) if n > small_distinct]
+    values = [cells(few)] if few else []
+    if many:
+        dealt = cells(many)
+        values.append(dealt.repartition(1 + sum(estimates[i] for i in many) // TASK_CELLS, *dealt.columns))
+    counts = [v.distinct().groupBy("i").agg(F.count(F.lit(1)).alias("n_distinct")) for v in values]
+    if not counts:
+        return profile.select("column_name", "data_type", "n_non_null", "n_null", F.lit(0).cast("bigint").alias("n_distinct"))
+    return (profile.join(F.broadcast(reduce(DataFrame.unionByName, counts)), "i", "left").orderBy("i")
+            .select("column_name", "data_type", "n_non_null", "n_null", F.coalesce("n_distinct", F.lit(0)).alias("n_distinct")))
 
 
 def describe_numeric(df: DataFrame, exact: bool = True, accuracy: int = 10_000) -> DataFrame:
