@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.conftest import data_dir, same_rows
+from tillsight.functions.small import rows_with_keys
 from tillsight.operators import history, models, profiling, views
 from tillsight.plans import jobs
 from tillsight.sources import tables
@@ -90,3 +91,12 @@ def test_profile_of_columns_with_many_values(spark, capsys):
     assert [tuple(r) for r in profile.collect()] == [
         (name, kind, len(v), 400 - len(v), len(set(v)))
         for name, kind, v in zip("abcd", ("bigint", "double", "string", "string"), present)]
+
+
+def test_rows_of_many_keys_are_found_by_their_bits(spark, capsys):
+    big = spark.range(-500, 3000).selectExpr("nullif(id, 7) as k", "id as v").unionByName(spark.range(9).selectExpr("id as k", "-id as v"))
+    keys = spark.range(-50, 900, 3).toDF("k")
+    expected = big.join(keys, "k", "left_semi")
+    found = rows_with_keys(big, keys, "k", max_rows=10, bits=1 << 17)
+    assert same_rows(found, expected)
+    assert "bit_or" in plan_of(found, capsys)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.functions.small import join_small
+from tillsight.functions.small import rows_with_keys
 from tillsight.operators.history import IMAGE, dedupe_purchases
 from tillsight.operators.trends import HOT_ROWS, previous_in_key
 
@@ -27,7 +27,7 @@ def change_trail(purchases: DataFrame, amendments: DataFrame, hot_rows: int = HO
     steps = previous_in_key(changes, "purchase_id", "changed_at", "change_id", "before", hot_rows,
                             sizes_from=amendments, value="after").checkpoint()
     first = steps.where("before is null").drop("before")
-    received = dedupe_purchases(join_small(purchases, first.select("purchase_id").distinct(), "purchase_id", "left_semi"))
+    received = dedupe_purchases(rows_with_keys(purchases, first.select("purchase_id").distinct(), "purchase_id"))
     first = first.join(received.select("purchase_id", F.struct(image.alias("image")).alias("before")), "purchase_id", "left")
     both = steps.where("before is not null").unionByName(first)
     fields = F.array(*[F.struct(F.lit(c).alias("field_name"), as_text(F.col("before.image")[c], c).alias("old_value"),
