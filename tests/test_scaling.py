@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 
 from tests.conftest import data_dir, same_rows
 from tillsight.functions.small import rows_with_keys
+from tillsight.llm.graphs import components
 from tillsight.operators import history, models, profiling, views
 from tillsight.plans import jobs
 from tillsight.sources import tables
@@ -100,3 +101,26 @@ def test_rows_of_many_keys_are_found_by_their_bits(spark, capsys):
     found = rows_with_keys(big, keys, "k", max_rows=10, bits=1 << 17)
     assert same_rows(found, expected)
     assert "bit_or" in plan_of(found, capsys)
+
+
+def test_connected_groups_move_links_three_times_a_step(spark, capsys, monkeypatch):
+    rng = random.Random(5)
+    links = ([(i, i + 1) for i in range(40)] + [(500, i) for i in range(100, 140)] + [(7, 7), (900, 900), (41, 40), (40, 41)]
+             + [(rng.randrange(200, 300), rng.randrange(200, 300)) for _ in range(60)])
+    lowest = {node: node for link in links if link[0] != link[1] for node in link}
+    for _ in lowest:
+        for a, b in links:
+            if a != b:
+                lowest[a] = lowest[b] = min(lowest[a], lowest[b])
+    kind, moves = type(spark.range(1)), []
+    store = kind.checkpoint
+
+    def spy(df, *options):
+        moves.append(plan_of(df, capsys).count("Exchange hashpartitioning"))
+        return store(df, *options)
+
+    monkeypatch.setattr(kind, "checkpoint", spy)
+    found = components(spark.createDataFrame(links, "a long, b long"))
+    assert sorted(map(tuple, found.collect())) == sorted(lowest.items())
+    assert components(spark.createDataFrame([], "a long, b long")).isEmpty()
+    assert max(moves) <= 4  # the smallest neighbours move as well
