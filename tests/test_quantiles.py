@@ -40,6 +40,18 @@ def test_double_quantiles_by_narrowing(spark, values):
     assert got == pytest.approx([brute(values, p) for p in PROBS], rel=1e-12, abs=1e-12)
 
 
+@pytest.mark.parametrize("small", [50_000, 0])
+def test_counted_values_weigh_as_many_rows(spark, small):
+    rnd = random.Random(7)
+    data = [(rnd.choice("ab"), rnd.choice([None, rnd.randint(0, 40)])) for _ in range(900)]
+    counted = spark.createDataFrame(data, "g string, v bigint").groupBy("g", "v").count()
+    got = exact_quantiles(counted, ["v"], PROBS, small_distinct=small, buckets=8, weight="count")["v"]
+    assert got == [brute([v for _, v in data if v is not None], p) for p in PROBS]
+    groups = {g: [v for h, v in data if h == g and v is not None] for g in "ab"}
+    assert {r["g"]: (r["n"], r["median"]) for r in group_median(counted, "v", "g", weight="count").collect()} == {
+        g: (len(v), brute(v, 0.5)) for g, v in groups.items()}
+
+
 def test_empty_column(spark):
     df = spark.createDataFrame([(None,)], "v double")
     assert exact_quantiles(df, ["v"], [0.5])["v"] == [None]

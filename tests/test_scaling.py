@@ -7,12 +7,13 @@ import random
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests.conftest import data_dir, same_rows
 from tillsight.functions.small import rows_with_keys
 from tillsight.llm.graphs import components
-from tillsight.operators import history, models, profiling, views
-from tillsight.plans import jobs
+from tillsight.operators import cleaning, features, history, models, profiling, views
+from tillsight.plans import jobs, prepare
 from tillsight.sources import tables
 from tillsight.sources.csv import BOM, read_csv, write_csv
 
@@ -70,6 +71,19 @@ def test_csv_files_are_cut_after_some_rows(spark, scratch_dir):
     assert same_rows(read_csv(spark, f"{scratch_dir}/csv", df.schema, multi_line=True), df)
 
 
+def test_medians_and_age_edges_come_from_one_pass(purchases, monkeypatch):
+    odd = purchases.unionAll(purchases.limit(50)).withColumns({
+        "rating": F.expr("if(purchase_id % 5 = 0, double('NaN'), rating)"), "age": F.expr("nullif(age, 40)"),
+        "category": F.expr("if(purchase_id % 7 = 0, null, category)")}).localCheckpoint()
+    seen, fit, median = [], features.fit_quantile_edges, cleaning.group_median
+    monkeypatch.setattr(features, "fit_quantile_edges", lambda df, *a, **k: seen.append(df) or fit(df, *a, **k))
+    monkeypatch.setattr(cleaning, "group_median", lambda df, *a, **k: seen.append(df) or median(df, *a, **k))
+    prepared = prepare.prepare_transactions(odd)
+    assert len(seen) == 2 and seen[0] is seen[1] and seen[0].count() < odd.count() / 2
+    monkeypatch.setattr(prepare, "local_if_small", lambda counts: None)  # too many values to hold
+    assert same_rows(prepared, prepare.prepare_transactions(odd))
+
+
 def test_models_read_stored_customers(purchases, capsys):
     assert "parquet" not in plan_of(models.customer_features(purchases), capsys).lower()
 

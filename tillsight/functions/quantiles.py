export_transactions_csv: count ages and ratings in one pass

Symptom: Every run read the purchases four times, three of them only to find the age bands and the median ratings, before it read the written CSV back.
Evidence: Over 3.3 million purchases the job read 16,664,086 rows in all, five times the table.
Fix: One pass now counts how often each age, and each rating of a category, occurs; age bands and medians are computed from these few counts. With more than 200,000 different values they are computed from the purchases, as before. Every query on the cleaned table gains from this.
Effect: at 1 GB of input CPU 992 -> 846 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 7.46 -> 7.43 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 4296 -> 2937 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 45.27 -> 45.11 GB, longest task 28 -> 22 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 824 -> 1038 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 7.42 -> 7.39 GB, longest task 24 -> 26 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -11,6 +11,9 @@ is one scan with a small aggregate and the driver only ever sees bucket counts.
 ``group_median`` compresses a group into (value, count) pairs, ranks them with
 a window per group and picks the middle order statistics, so a group that holds
 a third of all rows costs only its number of distinct values.
+
+Both also take rows that are counted already: ``weight`` then names the column
+that says how many rows each one stands for.
 """
 
 from __future__ import annotations
@@ -34,23 +37,23 @@ def interpolate(lo_value: float, hi_value: float, pos: float) -> float:
 
 
 def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
-                    small_distinct: int = SMALL_DISTINCT,
-                    buckets: int = BUCKETS) -> dict[str, list[float | None]]:
+                    small_distinct: int = SMALL_DISTINCT, buckets: int = BUCKETS,
+                    weight: str | None = None) -> dict[str, list[float | None]]:
     """Quantiles by linear interpolation (position q·(n−1) from 0) of each column.
 
     Nulls are left out; the caller turns NaN into null first. Returns, per
     column, one value per probability (all None for an empty column).
     """
-    stats_exprs = []
+    stats_exprs, each = [], _rows(weight)
     for i, c in enumerate(columns):
         v = F.col(c)
-        stats_exprs += [F.count(v).alias(f"n{i}"), F.approx_count_distinct(v, 0.05).alias(f"d{i}")]
+        stats_exprs += [F.sum(F.when(v.isNotNull(), each)).alias(f"n{i}"), F.approx_count_distinct(v, 0.05).alias(f"d{i}")]
     stats = df.agg(*stats_exprs).first()
     out: dict[str, list[float | None]] = {}
     small = [c for i, c in enumerate(columns)
              if stats[f"n{i}"] and stats[f"d{i}"] <= small_distinct]
     if small:
-        row = df.agg(*[F.percentile(F.col(c), probs).alias(c) for c in small]).first()
+        row = df.agg(*[F.percentile(F.col(c), probs, each).alias(c) for c in small]).first()
         for c in small:
             out[c] = [float(x) for x in row[c]]
     wide = {}
@@ -60,7 +63,7 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
             out[c] = [None] * len(probs)
         elif c not in out:
             wide[c] = {r for p in probs for r in (math.floor(p * (n - 1)), math.ceil(p * (n - 1)))}
-    values = order_statistics(df, wide, buckets)
+    values = order_statistics(df, wide, buckets, weight)
     for i, c in enumerate(columns):
         if c in wide:
             places = [p * (stats[f"n{i}"] - 1) for p in probs]
@@ -68,7 +71,13 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
     return out
 
 
-def order_statistics(df: DataFrame, ranks: dict[str, set[int]], buckets: int = BUCKETS) -> dict[str, dict[int, float]]:
+def _rows(weight: str | None):
+    """How many rows a row stands for."""
+    return F.lit(1) if weight is None else F.col(weight)
+
+
+def order_statistics(df: DataFrame, ranks: dict[str, set[int]], buckets: int = BUCKETS,
+                     weight: str | None = None) -> dict[str, dict[int, float]]:
     """The values at the wanted 0-based ranks of the non-null values of each column.
 
     All columns are narrowed in the same passes: a pass counts the values of every open
@@ -84,8 +93,8 @@ def order_statistics(df: DataFrame, ranks: dict[str, set[int]], buckets: int = B
         steps = F.filter(F.array(*[_step(df, i, *interval, buckets) for i, interval in enumerate(intervals)]),
                          lambda t: t.isNotNull())
         cells: dict[int, list] = {}
-        for r in (df.select(F.explode(steps).alias("t")).groupBy("t.i", "t.b")
-                  .agg(F.count(F.lit(1)).alias("n"), F.min("t.whole"), F.max("t.whole"), F.min("t.real"), F.max("t.real"))
+        for r in (df.select(_rows(weight).alias("rows"), F.explode(steps).alias("t")).groupBy("t.i", "t.b")
+                  .agg(F.sum("rows").alias("n"), F.min("t.whole"), F.max("t.whole"), F.min("t.real"), F.max("t.real"))
                   .orderBy("i", "b").collect()):
             lo, hi = (r[3], r[4]) if r[3] is not None else (r[5], r[6])
             cells.setdefault(r["i"], []).append((r["n"], lo, hi))
@@ -140,7 +149,7 @@ def group_quantiles(df: DataFrame, value: str, by: list[str], probs: list[float]
 
 
 def group_median(df: DataFrame, value: str, by: list[str] | str,
-                 out: str = "median") -> DataFrame:
+                 out: str = "median", weight: str | None = None) -> DataFrame:
     """Exact median of ``value`` per group: the mean of the two middle values for even counts.
 
     Nulls in ``value`` are left out; groups without values are absent. Returns
@@ -148,7 +157,7 @@ def group_median(df: DataFrame, value: str, by: list[str] | str,
     """
     by = [by] if isinstance(by, str) else list(by)
     v = F.col(value)
-    counts = df.where(v.isNotNull()).groupBy(*by, v.alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    counts = df.where(v.isNotNull()).groupBy(*by, v.alias("_v")).agg(F.sum(_rows(weight)).alias("_c"))
     running = Window.partitionBy(*by).orderBy("_v").rowsBetween(Window.unboundedPreceding,
                                                                  Window.currentRow)
     ranked = counts.withColumn("_cum", F.sum("_c").over(running)).withColumn(

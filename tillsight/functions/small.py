@@ -23,12 +23,16 @@ def bounded_rows(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS):
     return rows if len(rows) <= max_rows else None
 
 
+def local_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
+    """``df`` computed once and held as a local table, or None if it is too large."""
+    rows = bounded_rows(df, max_rows)
+    return None if rows is None else df.sparkSession.createDataFrame(rows, df.schema)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
     """``df`` computed once and marked for broadcast, or None if it is too large."""
-    rows = bounded_rows(df, max_rows)
-    if rows is None:
-        return None
-    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
+    local = local_if_small(df, max_rows)
+    return None if local is None else F.broadcast(local)
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "left",

@@ -19,16 +19,18 @@ def nan_to_null(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     return df.withColumns({c: clean_double(F.col(c)) for c in columns}) if columns else df
 
 
-def impute_group_median(df: DataFrame, column: str, by: str | list[str]) -> DataFrame:
+def impute_group_median(df: DataFrame, column: str, by: str | list[str],
+                        fitted_on: DataFrame | None = None, weight: str | None = None) -> DataFrame:
     """Fill nulls in ``column`` with the exact median of its group.
 
     Present values never change. A row whose group key is null, or whose group
     has no value, keeps its null. The medians are aggregated per group, then
     joined back (broadcast when the group count is small), so the rows are
-    never shuffled by a skewed group key.
+    never shuffled by a skewed group key. If the values are counted already, the medians come from
+    that table, ``fitted_on``, whose column ``weight`` says how often each occurs.
     """
     by = [by] if isinstance(by, str) else list(by)
-    medians = group_median(df, column, by, out="_median").select(*by, "_median")
+    medians = group_median(df if fitted_on is None else fitted_on, column, by, out="_median", weight=weight).select(*by, "_median")
     filled = join_small(df, medians, by, "left")
     return filled.withColumn(column, F.coalesce(F.col(column), F.col("_median"))).select(*df.columns)
 

@@ -11,9 +11,13 @@ from tillsight.functions.quantiles import exact_quantiles
 QUARTILES = [0.0, 0.25, 0.5, 0.75, 1.0]
 
 
-def fit_quantile_edges(df: DataFrame, column: str, probs: list[float] = QUARTILES) -> list[float]:
-    """Exact interpolated quantile edges of ``column``, all None without values; fails if two are equal."""
-    edges = exact_quantiles(df, [column], probs)[column]
+def fit_quantile_edges(df: DataFrame, column: str, probs: list[float] = QUARTILES,
+                       weight: str | None = None) -> list[float]:
+    """Exact interpolated quantile edges of ``column``, all None without values; fails if two are equal.
+
+    ``weight`` names the column that says how many rows a row stands for, if not one.
+    """
+    edges = exact_quantiles(df, [column], probs, weight=weight)[column]
     if any(e is None for e in edges):
         return edges
     if len(set(edges)) < len(edges):

@@ -1,7 +1,7 @@
 """The cleaning pipeline: raw purchases to the 20-column analysis table.
 
-Fitting (category medians, age quartile edges) runs first as small aggregate
-jobs; the results enter the plan as broadcast rows and literals, so the
+Fitting (category medians, age quartile edges) runs first, over values that one pass
+has counted; the results enter the plan as broadcast rows and literals, so the
 transformation of the rows themselves is one map-only stage with no shuffle.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillsight.functions import labels
 from tillsight.functions.measures import clean_double
 from tillsight.functions.quantiles import group_quantiles
-from tillsight.functions.small import join_small
+from tillsight.functions.small import join_small, local_if_small
 from tillsight.operators import cleaning, features
 from tillsight.schema import transaction_columns
 
@@ -30,8 +30,12 @@ def prepare_transactions(raw: DataFrame, time_column: str = "received_at") -> Da
     exact quartile edges of all present ages (the job fails if two are equal).
     """
     raw = raw.withColumn("rating", clean_double(F.col("rating")))
-    edges = features.fit_quantile_edges(raw, "age", features.QUARTILES)
-    tx = cleaning.impute_group_median(raw, "rating", "category")
+    # Each row counts an age or a rating of a category. Its other columns are null, which the fits leave out.
+    counts = local_if_small(raw.groupingSets([["age"], ["category", "rating"]], "age", "category", "rating")
+                            .agg(F.count(F.lit(1)).alias("n_rows")))
+    fitted_on, weight = (raw, None) if counts is None else (counts, "n_rows")
+    edges = features.fit_quantile_edges(fitted_on, "age", features.QUARTILES, weight)
+    tx = cleaning.impute_group_median(raw, "rating", "category", fitted_on, weight)
     tx = cleaning.drop_redundant(tx, "promo_code_used")
     tx = features.quantile_bins(tx, "age", labels.AGE_BANDS, "age_group", edges)
     tx = features.frequency_in_days(tx)
