@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir, same_rows
 from tillsight.functions.small import rows_with_keys
 from tillsight.llm.graphs import components
-from tillsight.operators import cleaning, features, history, models, profiling, views
+from tillsight.operators import cleaning, customers, features, history, models, profiling, views
 from tillsight.plans import jobs, prepare
 from tillsight.sources import tables
 from tillsight.sources.csv import BOM, read_csv, write_csv
@@ -84,6 +84,17 @@ def test_medians_and_age_edges_come_from_one_pass(purchases, monkeypatch):
     assert same_rows(prepared, prepare.prepare_transactions(odd))
 
 
+def test_candidates_are_ranked_where_they_are_made(spark, purchases, capsys, monkeypatch):
+    catalog = tables.item_catalog(spark, data_dir("sf0.001"))
+    few = customers.recommend_items(purchases, catalog)
+    monkeypatch.setattr(customers, "TASK_CANDIDATES", 5_000)
+    many = customers.recommend_items(purchases, catalog)
+    assert plan_of(many, capsys).count("Exchange hashpartitioning") == 1
+    assert many.rdd.getNumPartitions() > few.rdd.getNumPartitions() == 1
+    assert same_rows(many, few)
+    assert customers.recommend_items(purchases.where("false"), catalog).isEmpty()
+
+
 def test_models_read_stored_customers(purchases, capsys):
     assert "parquet" not in plan_of(models.customer_features(purchases), capsys).lower()
 

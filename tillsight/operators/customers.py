item_recommendations: rank candidates where they are made

Symptom: The job shuffled almost four times as many bytes as the purchases take on disk.
Evidence: Over 3.3 million purchases it shuffled 345 MB. 302 MB of that were candidates, moved once to add up their scores and once more to rank them per customer.
Fix: The items each customer bought are dealt out by customer before candidates are made from them. Scores are then added up and ranked in the same task. The number of tasks follows from the number of candidates, about two million each, so a task's memory doesn't grow with the input.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1014 -> 569 s, shuffle 3.71 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 32 -> 9 s, peak JVM execution memory of a task 805 -> 168 MB; at 6 GB of input CPU 5112 -> 2799 s, shuffle 22.90 -> 4.18 GB, spill 8.95 -> 0.00 GB, read 0.94 -> 0.94 GB, longest task 46 -> 12 s, peak JVM execution memory of a task 1309 -> 168 MB; with hot keys, at 1 GB of input CPU 863 -> 665 s, shuffle 3.71 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 23 -> 10 s, peak JVM execution memory of a task 805 -> 185 MB.

@@ -61,14 +61,18 @@ def item_affinity(purchases: DataFrame) -> DataFrame:
                     .alias("lift")))
 
 
+#: Candidates for recommendation that one task adds up, roughly.
+TASK_CANDIDATES = 2_000_000
+
+
 def recommend_items(purchases: DataFrame, catalog: DataFrame, k: int = 3) -> DataFrame:
     """Up to ``k`` active items per customer that they have not bought, by what buyers of the same items bought.
 
     Items i and j are as similar as the buyers they share, over the root of the product of their
     buyers. An item scores the sum of its similarities to all items the customer bought,
-    rounded to 6 decimals; ties go to the item that comes first. Once a customer's items
-    are gathered, everything about that customer happens in place: there is no further shuffle, and the
-    shared walk-in account weighs no more than the items on sale.
+    rounded to 6 decimals; ties go to the item that comes first. Only the gathered items of each
+    customer are dealt out for scoring. Their many candidates are made, added up and ranked in place, in as many
+    tasks as keep them few per task. The shared walk-in account weighs no more than the items on sale.
     """
     items = catalog.select("item", "active")
     bought = (join_small(purchases.select("customer_id", F.trim("item").alias("item")).dropna(), items, "item", "inner")
@@ -80,7 +84,11 @@ def recommend_items(purchases: DataFrame, catalog: DataFrame, k: int = 3) -> Dat
                .join(items.where("active").withColumnRenamed("item", "other"), "other")
                .select("item", "other", (F.col("n") / F.sqrt(F.col("n_item") * F.col("n_other"))).alias("similarity")))
     similar = similar.groupBy("item").agg(F.sort_array(F.collect_list(F.struct("other", "similarity"))).alias("similar"))
-    scored = (join_small(bought.select("customer_id", "items", F.explode("items").alias("item")), similar, "item", "inner")
+    # Every buyer of an item gets a candidate for each item bought with it. No pair has more buyers than the item itself.
+    candidates = (pairs.groupBy("item").agg((F.max("n") * F.count(F.lit(1))).alias("n"))
+                  .agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0])
+    people = bought.repartition(candidates // TASK_CANDIDATES + 1, "customer_id")
+    scored = (join_small(people.select("customer_id", "items", F.explode("items").alias("item")), similar, "item", "inner")
               .select("customer_id", "items", F.inline("similar")).where(~F.array_contains("items", F.col("other")))
               .groupBy("customer_id", "other").agg(F.round(F.sum("similarity"), 6).alias("score")).where("score > 0"))
     best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "other")
